@@ -1,0 +1,33 @@
+-- 200 ms quote grid with mid, spread, imbalance, microprice and 2 s / 1 s forward labels.
+WITH ticks AS (
+  SELECT exchange, symbol, ts_recv_ms AS t_ms, u AS seq,
+         CASE WHEN isnan(bid_px) THEN NULL ELSE bid_px END AS bid,
+         CASE WHEN isnan(ask_px) THEN NULL ELSE ask_px END AS ask,
+         CASE WHEN isnan(bid_sz) THEN NULL ELSE bid_sz END AS bid_qty,
+         CASE WHEN isnan(ask_sz) THEN NULL ELSE ask_sz END AS ask_qty
+  FROM book_ticks
+), ranked AS (
+  SELECT *, t_ms + (((-t_ms) % 200) + 200) % 200 AS t_label,
+         row_number() OVER (
+           PARTITION BY exchange, symbol, t_ms + (((-t_ms) % 200) + 200) % 200
+           ORDER BY t_ms DESC NULLS LAST, seq DESC NULLS LAST, bid DESC NULLS LAST,
+                    ask DESC NULLS LAST, bid_qty DESC NULLS LAST, ask_qty DESC NULLS LAST) AS rn
+  FROM ticks
+), grid AS (
+  SELECT exchange, symbol, t_label, bid, ask, bid_qty, ask_qty, (bid + ask) / 2 AS mid,
+         (ask - bid) / NULLIF((bid + ask) / 2, 0) * 1e4 AS spread_bps,
+         (bid_qty - ask_qty) / NULLIF(bid_qty + ask_qty + 1e-9, 0) AS imb,
+         (ask * bid_qty + bid * ask_qty) / NULLIF(bid_qty + ask_qty + 1e-9, 0) AS microprice
+  FROM ranked WHERE rn = 1
+), labelled AS (
+  SELECT *,
+    lead(mid, 10) OVER (PARTITION BY exchange, symbol ORDER BY t_label) / NULLIF(mid, 0) - 1 AS ret_2s,
+    lead(mid, 5) OVER (PARTITION BY exchange, symbol ORDER BY t_label) / NULLIF(mid, 0) - 1 AS ret_1s
+  FROM grid
+)
+SELECT exchange, symbol, epoch_ms(t_label) AS ts, bid, ask, bid_qty, ask_qty, mid, spread_bps,
+       imb, microprice,
+       ret_2s, CAST(CASE WHEN ret_2s > 0 THEN 1 WHEN ret_2s < 0 THEN -1 ELSE 0 END AS INT) AS dir_2s,
+       ret_1s, CAST(CASE WHEN ret_1s > 0 THEN 1 WHEN ret_1s < 0 THEN -1 ELSE 0 END AS INT) AS dir_1s,
+       strftime(epoch_ms(t_label), '%Y-%m-%d') AS date
+FROM labelled

@@ -1,0 +1,18 @@
+-- Last best quote per series in each right-closed 200 ms bucket, labelled by its right edge.
+WITH ticks AS (
+  SELECT exchange, symbol, ts_recv_ms AS t_ms, u AS seq,
+         CASE WHEN isnan(bid_px) THEN NULL ELSE bid_px END AS bid,
+         CASE WHEN isnan(ask_px) THEN NULL ELSE ask_px END AS ask,
+         CASE WHEN isnan(bid_sz) THEN NULL ELSE bid_sz END AS bid_qty,
+         CASE WHEN isnan(ask_sz) THEN NULL ELSE ask_sz END AS ask_qty
+  FROM book_ticks
+), ranked AS (
+  SELECT *, t_ms + (((-t_ms) % 200) + 200) % 200 AS t_label,
+         row_number() OVER (
+           PARTITION BY exchange, symbol, t_ms + (((-t_ms) % 200) + 200) % 200
+           ORDER BY t_ms DESC NULLS LAST, seq DESC NULLS LAST, bid DESC NULLS LAST,
+                    ask DESC NULLS LAST, bid_qty DESC NULLS LAST, ask_qty DESC NULLS LAST) AS rn
+  FROM ticks
+)
+SELECT exchange, symbol, epoch_ms(t_label) AS ts, bid, ask, bid_qty, ask_qty
+FROM ranked WHERE rn = 1

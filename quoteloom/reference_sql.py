@@ -1,0 +1,14 @@
+"""DuckDB SQL that states what some queries return, used to check the Spark jobs.
+
+Each ``.sql`` file sits beside the operators it describes and reads the
+landed tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(package: str, name: str) -> str:
+    """The text of ``<name>.sql`` in ``package``."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
