@@ -95,6 +95,17 @@ def scan_ticks(spark: SparkSession, root: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
+def scan_with_drift(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Every Parquet file under ``root`` read with one fixed schema.
+
+    Shards written at different times may carry extra columns or another
+    column order; the fixed schema selects its columns by name, so extra
+    columns are dropped and order never matters.
+    """
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").parquet(root).select(*schema.names))
+
+
 def scan_first_available(spark: SparkSession, roots: Sequence[str],
                          schema: StructType | None = None) -> DataFrame:
     """Scan the first root holding at least one Parquet shard.
@@ -181,3 +192,79 @@ def save_metrics(df: DataFrame, folder: str, name: str, now: datetime | None = N
 
 def read_metrics(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(conf).globStatus(path)
+    return [str(f.getPath().toString()) for f in (found or [])]
+
+
+def _partition_values(path: str, names: Sequence[str]) -> tuple[str, ...]:
+    parts = dict(seg.split("=", 1) for seg in path.split("/") if "=" in seg)
+    return tuple(parts.get(n) for n in names)
+
+
+def scan_quote_layouts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Quote shards stored hourly (``hour=HH/tob_*.parquet``) and flat (``tob.parquet``).
+
+    Per series and date, hourly shards win when any exist; otherwise the flat
+    file is read. Deciding per (series, date) means one series' hourly shards
+    never hide another's flat file, and nothing is read twice. ``schema`` gives
+    the data columns; ``exchange``, ``symbol``, ``date`` (and ``hour`` for
+    hourly shards) come from the folders, as text.
+    """
+    root = root.rstrip("/")
+    keys = ("exchange", "symbol", "date")
+    hourly_glob = f"{root}/exchange=*/symbol=*/date=*/hour=*/tob_*.parquet"
+    flat_glob = f"{root}/exchange=*/symbol=*/date=*/tob.parquet"
+    hourly_files, flat_files = _glob(spark, hourly_glob), _glob(spark, flat_glob)
+    reader = spark.read.option("basePath", root)
+    parts = []
+    if hourly_files:
+        parts.append(reader.schema(with_text_partitions(schema, (*keys, "hour")))
+                     .parquet(hourly_glob))
+    if flat_files:
+        flat = reader.schema(with_text_partitions(schema, keys)).parquet(flat_glob)
+        covered = sorted({_partition_values(f, keys) for f in hourly_files})
+        if covered:
+            hidden = spark.createDataFrame(covered, "exchange string, symbol string, date string")
+            flat = flat.join(F.broadcast(hidden), list(keys), "left_anti")
+        parts.append(flat)
+    if not parts:
+        raise FileNotFoundError(f"no quote shards under {root}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def changed_partitions(new: DataFrame, old: DataFrame,
+                       keys: Sequence[str] = (*SERIES, "date")) -> list[tuple]:
+    """(series, date) partitions whose rows differ between two feature tables.
+
+    Both sides are compared as multisets of whole rows; only the list of
+    changed partitions (one entry per series and date) reaches the driver.
+    """
+    cols = list(new.columns)
+    diff = new.exceptAll(old.select(*cols)).unionByName(old.select(*cols).exceptAll(new))
+    return [tuple(r) for r in diff.select(*keys).distinct().collect()]
+
+
+def rebuild_changed_dates(spark: SparkSession, features: DataFrame, store: str,
+                          resample: str) -> list[tuple]:
+    """Rewrite only the stored (series, date) partitions whose rows differ from ``features``.
+
+    ``features`` is a full rebuild; partitions whose rows are unchanged keep
+    their files. Returns the rewritten partitions.
+    """
+    schema = StructType([features.schema[c] for c in features.columns])
+    old = read_features(spark, store, schema, resample).select(*features.columns)
+    changed = changed_partitions(features, old)
+    if changed:
+        keys = spark.createDataFrame(changed, "exchange string, symbol string, date string")
+        write_features(features.join(F.broadcast(keys), [*SERIES, "date"], "left_semi"), store,
+                       resample)
+    return changed
