@@ -147,7 +147,7 @@ def select_dates(df: DataFrame, date: str | None = None) -> DataFrame:
     else:
         newest = (df.select(*SERIES, "date").filter(F.col("date").rlike(DATE_PATTERN))
                   .groupBy(*SERIES).agg(F.max("date").alias("date")))
-        out = df.join(newest, [*SERIES, "date"], "left_semi")
+        out = df.join(F.broadcast(newest), [*SERIES, "date"], "left_semi").select(*df.columns)
     if out.limit(1).count() == 0:
         raise ValueError(f"no rows for date selection {date or 'newest'}")
     return out
