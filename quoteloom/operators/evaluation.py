@@ -35,6 +35,10 @@ Cell = Mapping[str, float]
 
 
 # ------------------------------------------------------------------ scores and gates
+#
+# Gates and costs are written as SQL expression text, so a grid of many cells
+# becomes a handful of expressions built in one call each; the Column helpers
+# wrap the same text.
 
 def stand_in_scores(signal: Column) -> dict[str, Column]:
     """Closed-form up and down probabilities from a signal in [-1, 1]."""
@@ -48,23 +52,40 @@ def squashed_return_signal(ret_lag: str = "ret_lag1") -> Column:
     return x / (F.lit(1.0) + F.abs(x))
 
 
-def confidence_position(thr: float, p_up: str = "p_up", p_down: str = "p_down") -> Column:
+def _num(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def confidence_sql(thr: float, p_up: str = "p_up", p_down: str = "p_down") -> str:
     """Trade when the larger of ``p_up`` and ``p_down`` reaches ``thr``; ties go long."""
-    up, down = F.col(p_up), F.col(p_down)
-    return (F.when(F.greatest(up, down) >= F.lit(thr),
-                   F.when(up >= down, F.lit(1)).otherwise(F.lit(-1)))
-            .otherwise(F.lit(0)).cast("int"))
+    return (f"CAST(CASE WHEN greatest({p_up}, {p_down}) >= {_num(thr)} THEN "
+            f"CASE WHEN {p_up} >= {p_down} THEN 1 ELSE -1 END ELSE 0 END AS INT)")
 
 
-def edge_gate(pos: Column, edge: float, edge_col: str = "micro_edge_bps") -> Column:
+def edge_gate_sql(pos: str, edge: float, edge_col: str = "micro_edge_bps") -> str:
     """Flat when ``|edge_col| < edge``, whatever the edge's sign."""
+    return f"CAST(CASE WHEN abs({edge_col}) < {_num(edge)} THEN 0 ELSE {pos} END AS INT)"
+
+
+def fill_gate_sql(pos: str, min_notional: float, bid_fwd: str = "bid_fwd",
+                  ask_fwd: str = "ask_fwd") -> str:
+    """Cancel a long when forward bid-hit notional is below the minimum, a short likewise
+    on the ask side: a resting order needs flow to fill it."""
+    lo = _num(min_notional)
+    return (f"CAST(CASE WHEN {pos} = 1 AND {bid_fwd} < {lo} THEN 0 "
+            f"WHEN {pos} = -1 AND {ask_fwd} < {lo} THEN 0 ELSE {pos} END AS INT)")
+
+
+def confidence_position(thr: float, p_up: str = "p_up", p_down: str = "p_down") -> Column:
+    return F.expr(confidence_sql(thr, p_up, p_down))
+
+
+def edge_gate(pos: Column, edge: float, edge_col: str = "micro_edge_bps") -> Column:
     return F.when(F.abs(F.col(edge_col)) < F.lit(edge), F.lit(0)).otherwise(pos).cast("int")
 
 
 def fill_gate(pos: Column, min_notional: float, bid_fwd: str = "bid_fwd",
               ask_fwd: str = "ask_fwd") -> Column:
-    """Cancel a long when forward bid-hit notional is below the minimum, a short likewise
-    on the ask side: a resting order needs flow to fill it."""
     lo = F.lit(float(min_notional))
     return (F.when((pos == 1) & (F.col(bid_fwd) < lo), F.lit(0))
             .when((pos == -1) & (F.col(ask_fwd) < lo), F.lit(0))
@@ -73,21 +94,33 @@ def fill_gate(pos: Column, min_notional: float, bid_fwd: str = "bid_fwd",
 
 # ------------------------------------------------------------------ costs
 
-def round_trip_cost(spread: str = "spread_bps", exit_spread: str = "exit_spread",
-                    fee: float = TAKER_FEE_BPS) -> Column:
+def round_trip_cost_sql(spread: str = "spread_bps", exit_spread: str = "exit_spread",
+                        fee: float = TAKER_FEE_BPS) -> str:
     """Taker in and out: half the spread each way plus a fee per side."""
-    return F.lit(0.5) * F.col(spread) + F.lit(0.5) * F.col(exit_spread) + F.lit(2 * fee)
+    return f"0.5D * {spread} + 0.5D * {exit_spread} + {_num(2 * fee)}"
 
 
-def taker_entry_cost(spread: str = "spread_bps", fee: float = TAKER_FEE_BPS) -> Column:
+def taker_entry_cost_sql(spread: str = "spread_bps", fee: float = TAKER_FEE_BPS) -> str:
     """Taker entry only: one fee and half the spread."""
-    return F.lit(fee) + F.lit(0.5) * F.col(spread)
+    return f"{_num(fee)} + 0.5D * {spread}"
 
 
-def maker_cost(exit_spread: str = "exit_spread", maker_fee: float = MAKER_FEE_BPS,
-               taker_fee: float = TAKER_FEE_BPS) -> Column:
+def maker_cost_sql(exit_spread: str = "exit_spread", maker_fee: float = MAKER_FEE_BPS,
+                   taker_fee: float = TAKER_FEE_BPS) -> str:
     """Maker entry, taker exit: half the exit spread plus both fees; no spread earned."""
-    return F.lit(0.5) * F.col(exit_spread) + F.lit(maker_fee) + F.lit(taker_fee)
+    return f"0.5D * {exit_spread} + {_num(maker_fee)} + {_num(taker_fee)}"
+
+
+def round_trip_cost(**kw) -> Column:
+    return F.expr(round_trip_cost_sql(**kw))
+
+
+def taker_entry_cost(**kw) -> Column:
+    return F.expr(taker_entry_cost_sql(**kw))
+
+
+def maker_cost(**kw) -> Column:
+    return F.expr(maker_cost_sql(**kw))
 
 
 def gross_bps(pos: Column, ret: str = "ret") -> Column:
@@ -107,67 +140,72 @@ def grid_cells(**axes: Sequence[float]) -> list[dict[str, float]]:
     return [dict(zip(names, values)) for values in product(*axes.values())]
 
 
-PositionFn = Callable[[Cell], Column]
+PositionFn = Callable[[Cell], str]
 
 
-def taker_position(cell: Cell) -> Column:
-    return edge_gate(confidence_position(cell["thr"]), cell["edge"])
+def taker_position(cell: Cell) -> str:
+    return edge_gate_sql(confidence_sql(cell["thr"]), cell["edge"])
 
 
-def maker_position(cell: Cell) -> Column:
-    pos = edge_gate(confidence_position(cell["thr"]), cell["edge"])
-    return fill_gate(pos, cell["fill_usdt"])
+def maker_position(cell: Cell) -> str:
+    return fill_gate_sql(edge_gate_sql(confidence_sql(cell["thr"]), cell["edge"]),
+                         cell["fill_usdt"])
 
 
-def threshold_position(cell: Cell) -> Column:
-    return confidence_position(cell["thr"])
+def threshold_position(cell: Cell) -> str:
+    return confidence_sql(cell["thr"])
+
+
+def _literal(v) -> str:
+    return _num(v) if isinstance(v, float) else f"CAST({int(v)} AS INT)"
 
 
 def cell_positions(df: DataFrame, cells: Sequence[Cell], position: PositionFn,
                    keep: Sequence[str]) -> DataFrame:
     """One row per input row and cell with its position (the grid spelled out row by row)."""
-    arr = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in cell.items()],
-                             position(cell).alias("pos")) for cell in cells])
-    return df.select(*keep, F.inline(arr))
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{k}', {_literal(v)}" for k, v in cell.items())
+        + f", 'pos', {position(cell)})" for cell in cells)
+    return df.select(*keep, F.expr(f"inline(array({structs}))"))
 
 
 def fold_metrics(test_scored: DataFrame, cells: Sequence[Cell], position: PositionFn,
-                 cost: Column, keys: Sequence[str] = SERIES) -> DataFrame:
+                 cost: str, keys: Sequence[str] = SERIES) -> DataFrame:
     """Per group, fold and cell: test rows, trades, trade rate, hit, mean gross and net, total net.
 
     ``hit`` is NULL without trades; mean gross and net are 0 without trades;
     mean net is over trades with a known net and NULL when none has one.
+    ``cost`` is the SQL text of the cost charged on a trade.
     """
     keys = list(keys)
+    positioned = test_scored.select(
+        *keys, "fold", "y", "ret", F.expr(cost).alias("_cost"),
+        *[F.expr(position(cell)).alias(f"_pos{i}") for i, cell in enumerate(cells)])
     aggs = [F.count(F.lit(1)).alias("test_rows")]
+    for i in range(len(cells)):
+        pos = f"_pos{i}"
+        gross = f"(1e4D * ret * {pos})"
+        net = f"(CASE WHEN {pos} <> 0 THEN {gross} - _cost ELSE {gross} END)"
+        aggs += [F.expr(e) for e in (
+            f"CAST(sum(CASE WHEN {pos} <> 0 THEN 1 ELSE 0 END) AS BIGINT) AS _t{i}",
+            f"CAST(sum(CASE WHEN {pos} <> 0 AND y = {pos} THEN 1 ELSE 0 END) AS BIGINT) AS _h{i}",
+            f"sum(CASE WHEN {pos} <> 0 THEN {gross} END) AS _g{i}",
+            f"count(CASE WHEN {pos} <> 0 THEN {net} END) AS _nn{i}",
+            f"sum(CASE WHEN {pos} <> 0 THEN {net} END) AS _ns{i}",
+            f"sum({net}) AS _tot{i}")]
+    wide = positioned.groupBy(*keys, "fold").agg(*aggs)
+    structs = []
     for i, cell in enumerate(cells):
-        pos = position(cell)
-        traded = pos != 0
-        g = gross_bps(pos)
-        net = F.when(traded, g - cost).otherwise(g)
-        aggs += [
-            F.sum(F.when(traded, 1).otherwise(0)).cast("long").alias(f"_t{i}"),
-            F.sum(F.when(traded & (F.col("y") == pos), 1).otherwise(0)).cast("long").alias(f"_h{i}"),
-            F.sum(F.when(traded, g)).alias(f"_g{i}"),
-            F.count(F.when(traded, net)).alias(f"_nn{i}"),
-            F.sum(F.when(traded, net)).alias(f"_ns{i}"),
-            F.sum(net).alias(f"_tot{i}"),
-        ]
-    wide = test_scored.groupBy(*keys, "fold").agg(*aggs)
-    rows = []
-    for i, cell in enumerate(cells):
-        t, h, gs = F.col(f"_t{i}"), F.col(f"_h{i}"), F.col(f"_g{i}")
-        nn, ns = F.col(f"_nn{i}"), F.col(f"_ns{i}")
-        rows.append(F.struct(
-            *[F.lit(v).alias(k) for k, v in cell.items()],
-            t.alias("trades"),
-            (t / F.col("test_rows")).alias("trade_rate"),
-            F.when(t > 0, h / t).alias("hit"),
-            F.when(t > 0, gs / t).otherwise(F.lit(0.0)).alias("avg_gross_bps"),
-            F.when(t == 0, F.lit(0.0)).when(nn > 0, ns / nn).alias("avg_net_bps"),
-            F.coalesce(F.col(f"_tot{i}"), F.lit(0.0)).alias("total_net_bps")))
+        fields = [f"'{k}', {_literal(v)}" for k, v in cell.items()]
+        fields += [f"'trades', _t{i}", f"'trade_rate', _t{i} / test_rows",
+                   f"'hit', CASE WHEN _t{i} > 0 THEN _h{i} / _t{i} END",
+                   f"'avg_gross_bps', CASE WHEN _t{i} > 0 THEN _g{i} / _t{i} ELSE 0.0D END",
+                   f"'avg_net_bps', CASE WHEN _t{i} = 0 THEN 0.0D WHEN _nn{i} > 0 "
+                   f"THEN _ns{i} / _nn{i} END",
+                   f"'total_net_bps', coalesce(_tot{i}, 0.0D)"]
+        structs.append("named_struct(" + ", ".join(fields) + ")")
     cell_keys = list(cells[0].keys())
-    out = wide.select(*keys, "fold", "test_rows", F.inline(F.array(*rows)))
+    out = wide.select(*keys, "fold", "test_rows", F.expr(f"inline(array({', '.join(structs)}))"))
     return out.select(*keys, *cell_keys, "fold", "test_rows", "trades", "trade_rate", "hit",
                       "avg_gross_bps", "avg_net_bps", "total_net_bps")
 

@@ -69,9 +69,8 @@ def forward_returns(grid: DataFrame, step_ms: int = 200, fwd_secs: int = 2,
         return {f"_fwd_{s}": F.lead("mid", rows).over(w) for s, rows in horizons.items()}
 
     d = series_windows(d, [leads], ahead=max(horizons.values()))
-    for s in horizons:
-        d = d.withColumn(f"ret_{s}s", m.relative_change(f"_fwd_{s}", "mid"))
-        d = d.withColumn(f"dir_{s}s", m.direction(f"ret_{s}s"))
+    d = d.withColumns({f"ret_{s}s": m.relative_change(f"_fwd_{s}", "mid") for s in horizons})
+    d = d.withColumns({f"dir_{s}s": m.direction(f"ret_{s}s") for s in horizons})
     d = d.drop(*[f"_fwd_{s}" for s in horizons])
     return d if indexed else d.drop("idx")
 
@@ -169,7 +168,8 @@ def depth_book_fill(depth: DataFrame) -> DataFrame:
                          "best_bid", "best_ask")
 
 
-def markouts(grid: DataFrame, horizons: Sequence[int] = (1, 5, 30)) -> DataFrame:
+def markouts(grid: DataFrame, horizons: Sequence[int] = (1, 5, 30),
+             keep_index: bool = False) -> DataFrame:
     """``mid_fwd_h = mid[i + h]``, ``ret_hs = (mid_fwd_h - mid) / mid`` and ``dir_hs``."""
     d = with_row_index(grid, total=None)
 
@@ -178,7 +178,8 @@ def markouts(grid: DataFrame, horizons: Sequence[int] = (1, 5, 30)) -> DataFrame
     d = series_windows(d, [leads], ahead=max(horizons))
     d = d.withColumns({f"ret_{h}s": F.try_divide(F.col(f"mid_fwd_{h}") - F.col("mid"), F.col("mid"))
                        for h in horizons})
-    return d.withColumns({f"dir_{h}s": m.direction(f"ret_{h}s") for h in horizons}).drop("idx")
+    d = d.withColumns({f"dir_{h}s": m.direction(f"ret_{h}s") for h in horizons})
+    return d if keep_index else d.drop("idx")
 
 
 DEPTH_FEATURE_COLUMNS = (*SERIES, "ts", "ts_event_ms", "best_bid", "best_ask", "mid", "spread",
@@ -187,14 +188,14 @@ DEPTH_FEATURE_COLUMNS = (*SERIES, "ts", "ts_event_ms", "best_bid", "best_ask", "
 
 
 def depth_features(depth: DataFrame, step_ms: int = 1000,
-                   horizons: Sequence[int] = (1, 5, 30)) -> DataFrame:
+                   horizons: Sequence[int] = (1, 5, 30), keep_index: bool = False) -> DataFrame:
     """Depth updates to 1 s grid rows with carried best quotes and forward markouts."""
     grid = g.resample_best_quotes(depth_book_fill(depth), step_ms)
-    out = markouts(grid, horizons)
+    out = markouts(grid, horizons, keep_index)
     cols = [*SERIES, "ts", "ts_event_ms", "best_bid", "best_ask", "mid", "spread", "spread_bps",
             "date", "hour", *[f"mid_fwd_{h}" for h in horizons], *[f"ret_{h}s" for h in horizons],
             *[f"dir_{h}s" for h in horizons]]
-    return out.select(*cols)
+    return out.select(*cols, *(["idx"] if keep_index else []))
 
 
 # ---------------------------------------------------------------- trade flow
@@ -233,12 +234,15 @@ def join_trade_flow(features: DataFrame, flow: DataFrame) -> DataFrame:
     """
     joined = features.join(flow, [*SERIES, "ts"], "left")
     doubles = [f.name for f in joined.schema.fields if f.dataType.typeName() == "double"]
+    if "idx" in features.columns:
+        joined = joined.select(*[c for c in joined.columns if c not in ("idx", "n")], "idx",
+                               *(["n"] if "n" in features.columns else []))
     return joined.na.fill(0.0, subset=doubles)
 
 
 def quote_trade_features(ticks: DataFrame, trades: DataFrame, step_ms: int = 200,
-                         fwd_secs: int = 2) -> DataFrame:
+                         fwd_secs: int = 2, keep_index: bool = False) -> DataFrame:
     """Quote features with bucketed and forward trade flow for 1, k and 5 seconds."""
-    feats = quote_features(ticks, step_ms, fwd_secs)
+    feats = quote_features(ticks, step_ms, fwd_secs, keep_index=keep_index)
     secs = list(dict.fromkeys((1, fwd_secs, 5)))
     return join_trade_flow(feats, trade_flow(trades, step_ms, secs))

@@ -28,16 +28,18 @@ RETURN_CAP = 0.005
 
 
 def _drop_incomplete(df: DataFrame, cols) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
+    return df.filter(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
 
 
 def _reindex(df: DataFrame) -> DataFrame:
     return with_row_index(df.drop("idx", "n"), total=None)
 
 
+def _indexed(df: DataFrame) -> DataFrame:
+    """``df`` with its row position ``idx``; grids built with an index keep theirs."""
+    return df if "idx" in df.columns else with_row_index(df, total=None)
+
+
 def _quote_lag_stage(diff_col: str):
     def lags(w: Window):
         return {
@@ -57,7 +59,7 @@ def logistic_model_frame(features: DataFrame, exit_rows: int = 5) -> DataFrame:
     spread uses the capped spread; ``ofi`` is derived from size changes; the
     exit spread is the capped spread ``exit_rows`` ahead, read before the drop.
     """
-    d = with_row_index(features, total=None).withColumns({
+    d = _indexed(features).withColumns({
         "spread_cap": m.clip_signed("spread_bps", SPREAD_CAP_BPS),
         "ret_cap": m.clip_signed("ret_1s", RETURN_CAP),
     })
@@ -81,7 +83,7 @@ def taker_model_frame(features: DataFrame, fwd_secs: int = 2, ofi: bool = False)
     The spread is capped at +-10 bps but its change uses the raw spread; no
     return cap. Without an ``ofi`` column the order-flow sums are 0.
     """
-    d = with_row_index(features, total=None)
+    d = _indexed(features)
     stages = [_quote_lag_stage("spread_bps")]
     if ofi and "ofi" in features.columns:
         def sums(w: Window):
@@ -111,7 +113,7 @@ def maker_model_frame(joined: DataFrame, fwd_secs: int = 2, exit_rows: int = 10)
     then, on the kept rows, the exit spread is the capped spread
     ``exit_rows`` ahead, NULL on each series' last ``exit_rows`` rows.
     """
-    d = with_row_index(joined, total=None)
+    d = _indexed(joined)
     stages = [_quote_lag_stage("spread_bps")]
     if "ofi" not in joined.columns:
         stages += fe.order_flow_stages()
@@ -120,7 +122,7 @@ def maker_model_frame(joined: DataFrame, fwd_secs: int = 2, exit_rows: int = 10)
         "micro_edge_bps": m.micro_edge_bps("microprice", "mid"),
         "spread_bps": m.clip_signed("spread_bps", SPREAD_CAP_BPS),
     })
-    d = _drop_incomplete(d, [c for c in d.columns if c != "idx"])
+    d = _drop_incomplete(d, [c for c in d.columns if c not in ("idx", "n")])
     fwd = f"{fwd_secs}s"
     d = d.select(*SERIES, "ts", *MAKER_FEATURES, F.col(f"dir_{fwd_secs}s").alias("y"),
                  F.col(f"ret_{fwd_secs}s").alias("ret"),
@@ -142,7 +144,7 @@ def baseline_model_frame(depth_grid: DataFrame, exit_rows: int = 1) -> DataFrame
     in magnitude becomes 0 (the label is left alone); lags and the exit spread
     use the cleaned values.
     """
-    d = with_row_index(depth_grid, total=None).withColumns({
+    d = _indexed(depth_grid).withColumns({
         "spread_bps": m.replace_wide_spread("spread_bps", 15.0),
         "ret_clean": m.zero_large_return("ret_1s", 50.0),
     })

@@ -19,8 +19,7 @@ from quoteloom.operators import features as fe
 from quoteloom.operators import folds as fo
 from quoteloom.operators import frames as fr
 from quoteloom.operators import grid as g
-from quoteloom.operators.ordering import with_row_index
-from quoteloom.session import prepare, scratch_path
+from quoteloom.session import prepare, scratch_path, stage
 from quoteloom.sources import feeds, normalize, storage
 from quoteloom.sources.tables import read_table
 
@@ -87,7 +86,7 @@ def preview_features_table(spark: SparkSession, root: str, rows: int = 10) -> Da
 
 def quote_lags_and_deltas_table(spark: SparkSession, root: str) -> DataFrame:
     """Lagged returns, first differences and microprice edge on the 200 ms grid."""
-    feats = with_row_index(fe.quote_features(_book_ticks(spark, root)), total=None)
+    feats = fe.quote_features(_book_ticks(spark, root), keep_index=True)
     out = fe.lags_and_deltas(feats)
     return out.select(*SERIES, "ts", "ret_mid_lag1", "ret_mid_lag2", "ret_micro_lag1", "d_imb",
                       "d_spread_bps", "micro_edge_bps")
@@ -95,13 +94,13 @@ def quote_lags_and_deltas_table(spark: SparkSession, root: str) -> DataFrame:
 
 def order_flow_imbalance_table(spark: SparkSession, root: str) -> DataFrame:
     """Size-change order-flow imbalance with trailing 3 and 10 row sums."""
-    feats = with_row_index(fe.quote_features(_book_ticks(spark, root)), total=None)
+    feats = fe.quote_features(_book_ticks(spark, root), keep_index=True)
     return fe.order_flow_imbalance(feats).select(*SERIES, "ts", "ofi", "ofi_s3", "ofi_s10")
 
 
 def exit_spreads_table(spark: SparkSession, root: str) -> DataFrame:
     """Capped spread and the capped spread 5 and 10 rows ahead."""
-    feats = with_row_index(fe.quote_features(_book_ticks(spark, root)), total=None)
+    feats = fe.quote_features(_book_ticks(spark, root), keep_index=True)
     return fe.exit_spreads(feats).select(*SERIES, "ts", "spread_clip", "exit_spread_1s",
                                          "exit_spread_2s")
 
@@ -175,20 +174,28 @@ def quote_trade_features_table(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ study frames
 
 def taker_frame(spark: SparkSession, root: str) -> DataFrame:
-    return fr.taker_model_frame(fe.quote_features(_book_ticks(spark, root)))
+    feats = fe.quote_features(_book_ticks(spark, root), keep_index=True)
+    return fr.taker_model_frame(feats)
 
 
 def logistic_frame(spark: SparkSession, root: str) -> DataFrame:
-    return fr.logistic_model_frame(fe.quote_features(_book_ticks(spark, root)))
+    feats = fe.quote_features(_book_ticks(spark, root), keep_index=True)
+    return fr.logistic_model_frame(feats)
 
 
 def maker_frame(spark: SparkSession, root: str) -> DataFrame:
-    joined = fe.quote_trade_features(_book_ticks(spark, root), _trade_ticks(spark, root))
+    joined = fe.quote_trade_features(_book_ticks(spark, root), _trade_ticks(spark, root),
+                                     keep_index=True)
     return fr.maker_model_frame(joined)
 
 
 def baseline_frame(spark: SparkSession, root: str) -> DataFrame:
-    return fr.baseline_model_frame(fe.depth_features(_depth_levels(spark, root)))
+    return fr.baseline_model_frame(fe.depth_features(_depth_levels(spark, root), keep_index=True))
+
+
+def staged_frame(spark: SparkSession, root: str, build) -> DataFrame:
+    """A study frame written once to the checkpoint folder, for jobs that read it repeatedly."""
+    return stage(build(spark, root), "study_frame")
 
 
 def baseline_model_frame_table(spark: SparkSession, root: str) -> DataFrame:
@@ -220,13 +227,13 @@ def purged_kfold_bounds_table(spark: SparkSession, root: str) -> DataFrame:
 
 def purged_kfold_roles_table(spark: SparkSession, root: str) -> DataFrame:
     """Role of every taker-frame row in each fold."""
-    frame = taker_frame(spark, root)
+    frame = staged_frame(spark, root, taker_frame)
     return fo.fold_roles(frame, fo.purged_kfold_bounds(frame, 5, 10))
 
 
 def cross_series_purged_folds_table(spark: SparkSession, root: str) -> DataFrame:
     """Pooled fold roles that keep training rows out of every series' embargoed test time."""
-    frame = taker_frame(spark, root)
+    frame = staged_frame(spark, root, taker_frame)
     return fo.cross_series_roles(frame, fo.purged_kfold_bounds(frame, 5, 10))
 
 
@@ -270,8 +277,8 @@ def _stand_in_test_rows(frame: DataFrame, k: int, embargo: int, signal) -> DataF
 
 
 def taker_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
-    rows = _stand_in_test_rows(taker_frame(spark, root), 5, 10, F.col("imb"))
-    return ev.fold_metrics(rows, TAKER_CELLS, ev.taker_position, ev.taker_entry_cost())
+    rows = _stand_in_test_rows(staged_frame(spark, root, taker_frame), 5, 10, F.col("imb"))
+    return ev.fold_metrics(rows, TAKER_CELLS, ev.taker_position, ev.taker_entry_cost_sql())
 
 
 def fold_metrics_table(spark: SparkSession, root: str) -> DataFrame:
@@ -287,8 +294,8 @@ def taker_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maker_grid(spark: SparkSession, root: str) -> DataFrame:
-    rows = _stand_in_test_rows(maker_frame(spark, root), 5, 10, F.col("imb"))
-    folds = ev.fold_metrics(rows, MAKER_CELLS, ev.maker_position, ev.maker_cost())
+    rows = _stand_in_test_rows(staged_frame(spark, root, maker_frame), 5, 10, F.col("imb"))
+    folds = ev.fold_metrics(rows, MAKER_CELLS, ev.maker_position, ev.maker_cost_sql())
     summary = ev.cv_summary(folds, ["thr", "edge", "fill_usdt"])
     return ev.tag_grid(summary, "maker", "200ms", 2, ["thr", "edge", "fill_usdt"])
 
@@ -311,20 +318,21 @@ def _saved_grid(spark: SparkSession, grid: DataFrame, name: str) -> DataFrame:
 
 def _round_trip_summary(rows: DataFrame, thresholds) -> DataFrame:
     cells = ev.grid_cells(thr=thresholds)
-    folds = ev.fold_metrics(rows, cells, ev.threshold_position, ev.round_trip_cost())
+    folds = ev.fold_metrics(rows, cells, ev.threshold_position, ev.round_trip_cost_sql())
     return ev.cv_summary(folds, ["thr"]).select(
         *SERIES, "thr", "hit", "trade_rate", "avg_gross_bps", "avg_net_bps", "total_net_bps")
 
 
 def round_trip_grid_closed_form_table(spark: SparkSession, root: str) -> DataFrame:
     """Round-trip metrics on the logistic frame for four thresholds, stand-in scores."""
-    rows = _stand_in_test_rows(logistic_frame(spark, root), 5, 20, F.col("imb"))
+    rows = _stand_in_test_rows(staged_frame(spark, root, logistic_frame), 5, 20, F.col("imb"))
     return _round_trip_summary(rows, ev.ROUND_TRIP_THRESHOLDS)
 
 
 def baseline_grid_closed_form_table(spark: SparkSession, root: str) -> DataFrame:
     """Round-trip metrics of the 1 s depth baseline at 0.55 on last-return stand-in scores."""
-    rows = _stand_in_test_rows(baseline_frame(spark, root), 5, 10, ev.squashed_return_signal())
+    rows = _stand_in_test_rows(staged_frame(spark, root, baseline_frame), 5, 10,
+                               ev.squashed_return_signal())
     return _round_trip_summary(rows, ev.BASELINE_THRESHOLDS)
 
 

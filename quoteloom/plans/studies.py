@@ -32,7 +32,7 @@ def _save(grid: DataFrame, folder: str, name: str) -> DataFrame:
 def round_trip_study(scores: DataFrame, thresholds, folder: str, name: str) -> DataFrame:
     """Round-trip taker metrics per threshold; saves fold and summary metrics."""
     cells = ev.grid_cells(thr=thresholds)
-    folds = stage(ev.fold_metrics(scores, cells, ev.threshold_position, ev.round_trip_cost()),
+    folds = stage(ev.fold_metrics(scores, cells, ev.threshold_position, ev.round_trip_cost_sql()),
                   f"{name}_folds")
     storage.save_metrics(folds, folder, f"{name}_folds")
     summary = ev.cv_summary(folds, ["thr"]).select(*SUMMARY_COLUMNS)
@@ -58,7 +58,7 @@ def taker_grid_from(boosted: pm.BoostedFolds, folder: str, resample: str = "200m
     """Taker grid over confidence and edge from boosted scores, saved with its matrix."""
     scores = stage(boosted.test_scores(), "taker_scores")
     cells = ev.grid_cells(thr=ev.TAKER_THRESHOLDS, edge=ev.TAKER_EDGES)
-    folds = ev.fold_metrics(scores, cells, ev.taker_position, ev.taker_entry_cost())
+    folds = ev.fold_metrics(scores, cells, ev.taker_position, ev.taker_entry_cost_sql())
     grid = ev.tag_grid(ev.cv_summary(folds, ["thr", "edge"]), "taker", resample, fwd_secs,
                        ["thr", "edge"])
     saved = _save(grid, folder, "taker_grid")
@@ -72,7 +72,7 @@ def maker_grid_from(boosted: pm.BoostedFolds, folder: str, resample: str = "200m
     """Maker grid over confidence, edge and fill from boosted scores, saved with matrices."""
     scores = stage(boosted.test_scores(), "maker_scores")
     cells = ev.grid_cells(thr=ev.MAKER_THRESHOLDS, edge=ev.MAKER_EDGES, fill_usdt=ev.MAKER_FILLS)
-    folds = ev.fold_metrics(scores, cells, ev.maker_position, ev.maker_cost())
+    folds = ev.fold_metrics(scores, cells, ev.maker_position, ev.maker_cost_sql())
     keys = ["thr", "edge", "fill_usdt"]
     grid = ev.tag_grid(ev.cv_summary(folds, keys), "maker", resample, fwd_secs, keys)
     saved = _save(grid, folder, "maker_grid")

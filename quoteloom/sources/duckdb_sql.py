@@ -179,3 +179,20 @@ ARCHIVE_QUOTE_FEATURES = f"""WITH {ARCHIVE_NORMALIZED}, aq AS (
   FROM an WHERE ts IS NOT NULL
 ), {quote_feature_ctes(source='aq')}
 SELECT {QUOTE_FEATURE_SELECT} FROM qf"""
+
+# ------------------------------------------------------------------ landed and re-filed ticks
+
+_OWN_DATE = "strftime(epoch_ms({t}), '%Y-%m-%d') AS date, strftime(epoch_ms({t}), '%H') AS hour"
+
+INGEST_QUOTE_FEED = f"""SELECT *, {_OWN_DATE.format(t='ts_recv_ms')} FROM ({DECODE_QUOTES})"""
+INGEST_TRADE_FEED = f"""SELECT *, {_OWN_DATE.format(t='ts_event_ms')} FROM ({DECODE_TRADES})"""
+INGEST_DEPTH_FEED = f"""SELECT *, {_OWN_DATE.format(t='ts_event_ms')} FROM ({DECODE_DEPTH})"""
+
+FILE_TICKS_BY_OWN_TIME = f"""
+SELECT ts_recv_ms, exchange, symbol, u, bid_px, bid_sz, ask_px, ask_sz,
+       {_OWN_DATE.format(t='ts_recv_ms')} FROM book_ticks"""
+
+BOOK_TICKS_AS_LANDED = "SELECT * FROM book_ticks"
+DEPTH_LEVELS_AS_LANDED = "SELECT * FROM depth_levels"
+TRADE_TICK_SCAN = """
+SELECT exchange, symbol, date, hour, ts_trade_ms, is_buyer_maker, notional_usdt FROM trade_ticks"""
