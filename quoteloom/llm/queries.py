@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.llm import token_counts, token_files
+from quoteloom.llm import near_duplicates, token_counts, token_files
 from quoteloom.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def token_file_table(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids as wavelet shards; list what the files hold."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
         return token_files.store_tokens(read_table(spark, root, "documents"), f.read(), end_id=2)
+
+
+def near_duplicate_table(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.group_near_duplicates(read_table(spark, root, "documents"))
