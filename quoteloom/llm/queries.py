@@ -10,9 +10,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quoteloom.llm import near_duplicates, token_counts, token_files
+from quoteloom.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from quoteloom.sources.tables import read_table
 
 
@@ -36,3 +45,32 @@ def token_file_table(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_table(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.group_near_duplicates(read_table(spark, root, "documents"))
+
+
+def checksum_rest(parts: int) -> Column:
+    """``crc32`` of ``doc_id`` as text, modulo ``parts``: splits documents for learning and testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_table(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out of the fit."""
+    held_out = F.coalesce(checksum_rest(4) == 2, F.lit(False))
+    scored = quality.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_table(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out of the fit."""
+    held_out = F.coalesce(checksum_rest(5) == 0, F.lit(False))
+    scored = toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leak_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds a copy of."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def source_mix_table(spark: SparkSession, root: str) -> DataFrame:
+    """What a mix of all sources, weighted 5, 2, 1 in turn, takes of every document."""
+    return mixing.words_taken(read_table(spark, root, "documents"), weights=(5, 2, 1), most_repeats=3)
