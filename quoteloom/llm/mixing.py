@@ -24,7 +24,7 @@ from quoteloom.session import stage
 
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 5_000
 
 
 def word_count(text: str) -> Column:

@@ -18,6 +18,7 @@ from quoteloom.llm import (
     mixing,
     near_duplicates,
     quality,
+    repeated_passages,
     token_counts,
     token_files,
     toxicity,
@@ -74,3 +75,8 @@ def benchmark_leak_table(spark: SparkSession, root: str) -> DataFrame:
 def source_mix_table(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all sources, weighted 5, 2, 1 in turn, takes of every document."""
     return mixing.words_taken(read_table(spark, root, "documents"), weights=(5, 2, 1), most_repeats=3)
+
+
+def repeated_passage_table(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 400-byte passages that stand elsewhere too."""
+    return repeated_passages.summarize(repeated_passages.remove_repeats(read_table(spark, root, "documents"), 400))
