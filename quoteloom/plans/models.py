@@ -106,6 +106,9 @@ class BoostedFolds:
         self.train = stage(train, "boosted_train")
         folds = sorted(r["fold"] for r in self.bounds.select("fold").distinct().collect())
         self.models = mo.fit_boosted(self.train, self.features, folds, params)
+        missing = set(folds) - {fold for fold, _ in self.models}
+        if missing:  # their test rows could not be scored
+            raise ValueError(f"folds {sorted(missing)} have no training rows")
 
     def test_scores(self) -> DataFrame:
         test = fo.test_rows(self.frame, self.bounds, self.k)

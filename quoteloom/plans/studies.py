@@ -112,10 +112,13 @@ def research_run(spark: SparkSession, book_ticks: DataFrame, trade_ticks: DataFr
     stored_q = storage.read_features(spark, tob_path, schema_q, resample).select(*quotes.columns)
     stored_j = storage.read_features(spark, tt_path, schema_j, resample).select(*joined.columns)
     taker_frame = stage(fr.taker_model_frame(stored_q, fwd_secs), "taker_frame")
-    maker_frame = stage(fr.maker_model_frame(stored_j, fwd_secs), "maker_frame")
-    taker = taker_grid_from(pm.BoostedFolds(taker_frame, fr.TAKER_FEATURES, **pm.TAKER_FOLDS),
+    # the exit leg is priced when the label's horizon ends; wider grids keep more rows apart
+    exit_rows = round(fwd_secs * 1000 / step_ms)
+    folds = pm.TAKER_FOLDS if step_ms == 200 else pm.TAKER_FOLDS | {"embargo": 20}
+    maker_frame = stage(fr.maker_model_frame(stored_j, fwd_secs, exit_rows), "maker_frame")
+    taker = taker_grid_from(pm.BoostedFolds(taker_frame, fr.TAKER_FEATURES, **folds),
                             metrics, resample, fwd_secs)
-    maker = maker_grid_from(pm.BoostedFolds(maker_frame, fr.MAKER_FEATURES, **pm.TAKER_FOLDS),
+    maker = maker_grid_from(pm.BoostedFolds(maker_frame, fr.MAKER_FEATURES, **folds),
                             metrics, resample, fwd_secs)
     return taker.unionByName(maker, allowMissingColumns=True)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +41,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written intermediates.
 
-    On a cluster ``spark.checkpoint.dir`` must be set. A local session without
-    it gets a fresh temporary folder, since its tasks share one machine.
+    That is ``spark.checkpoint.dir`` or, where it is unset, a folder in the
+    warehouse, which all executors share too.
     """
     root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None) \
         or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set; name a shared folder for checkpoints and intermediates")
-        root = tempfile.mkdtemp(prefix="quoteloom-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -180,11 +181,22 @@ def read_features(spark: SparkSession, path: str, schema: StructType,
 
 def save_metrics(df: DataFrame, folder: str, name: str, now: datetime | None = None) -> str:
     """Write a metrics grid as CSV with a header, stamped with the UTC run time, and
-    overwrite the ``<name>_latest`` copy. Returns the stamped path."""
-    stamp = (now or datetime.now(timezone.utc)).strftime("%Y%m%d_%H%M%S")
-    stamped = f"{folder.rstrip('/')}/{name}_{stamp}"
+    overwrite the ``<name>_latest`` copy. Returns the stamped path.
+
+    A stamped copy is never overwritten: a run in the same second as another
+    takes the next free one.
+    """
+    now = now or datetime.now(timezone.utc)
     latest = f"{folder.rstrip('/')}/{name}_latest"
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(stamped)
+    while True:
+        stamped = f"{folder.rstrip('/')}/{name}_{now.strftime('%Y%m%d_%H%M%S')}"
+        try:
+            df.coalesce(1).write.mode("errorifexists").option("header", True).csv(stamped)
+            break
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            now += timedelta(seconds=1)
     copy = df.sparkSession.read.schema(df.schema).option("header", True).csv(stamped)
     copy.coalesce(1).write.mode("overwrite").option("header", True).csv(latest)
     return stamped
