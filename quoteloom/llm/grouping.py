@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from quoteloom.session import stage
 
 
+#: Members of a bucket that are compared with all others in one round.
+PIVOTS = 8
+
+
 def components(links: DataFrame) -> DataFrame:
     """``key``, ``root`` for every item of ``links`` (``a``, ``b``: long): linked items share a root.
 
@@ -47,8 +51,8 @@ def link_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], pa
     that share a bucket. ``verify`` takes pairs (``a``, ``b``) and returns the
     linked ones.
 
-    In each round every bucket has one pivot, which is compared with all members
-    that are not yet in its group, and then leaves the bucket. Buckets whose
+    In each round every bucket has about ``PIVOTS`` pivots, which are compared with
+    all members that are not yet in their groups, and then leave the bucket. Buckets whose
     members have become one group are done, so a bucket of copies ends after a
     round or two. Once no more than ``pairs_at_once`` pairs of different groups
     are left, all of them are compared together. Every pair that shares a bucket
@@ -57,26 +61,28 @@ def link_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], pa
     spark = buckets.sparkSession
     many = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stage(buckets.join(many, "bucket"), "buckets", cache=False)
-    links, groups = None, spark.createDataFrame([], "key long, root long")
+    turn, links, groups = 0, None, spark.createDataFrame([], "key long, root long")
     while True:
         grouped = members.join(groups, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
         sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("key").alias("first"))
         mixed = stage(sizes.groupBy("bucket").agg(
-            F.count("*").alias("roots"), F.min("first").alias("pivot"), F.min_by("root", "first").alias("pivot_root"),
+            F.count("*").alias("roots"), F.min("first").alias("least"), F.sum("n").alias("members"),
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
             .where("roots > 1"), "mixed-buckets", cache=False)
         pairs_left = mixed.agg(F.sum("pairs")).first()[0]
         if not pairs_left:
             return groups
-        left = grouped.join(mixed.select("bucket", "pivot", "pivot_root"), "bucket")
-        last = pairs_left <= pairs_at_once
-        if last:
-            other = left.select("bucket", F.col("key").alias("b"), F.col("root").alias("root_b"))
-            pairs = left.withColumnRenamed("key", "a").join(other, "bucket").where("a < b and root != root_b")
-        else:
-            pairs = left.where("root != pivot_root").select(F.col("pivot").alias("a"), F.col("key").alias("b"))
-            members = stage(left.where("key != pivot").select("bucket", "key"), "buckets", cache=False)
-        found = stage(verify(pairs.select("a", "b").distinct()).select("a", "b"), "links", cache=False)
+        last, turn = pairs_left <= pairs_at_once, turn + 1
+        draw = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(1_000_000)) * F.col("members")
+        left = (grouped.join(mixed.select("bucket", "least", "members"), "bucket")
+                .withColumn("pivot", F.lit(last) | (F.col("key") == F.col("least")) | (draw < PIVOTS * 1_000_000)))
+        pivots = left.where("pivot").select("bucket", F.col("key").alias("a"), F.col("root").alias("root_a"))
+        # two pivots of a bucket meet twice, so one of the times is left out
+        pairs = pivots.join(left, "bucket").where("root_a != root and (not pivot or a < key)").select(
+            F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
+        if not last:
+            members = stage(left.where("not pivot").select("bucket", "key"), "buckets", cache=False)
+        found = stage(verify(pairs.distinct()).select("a", "b"), "links", cache=False)
         links = found if links is None else links.unionByName(found)
         groups = stage(components(links), "groups", cache=False)
         if last:

@@ -172,7 +172,7 @@ def groups_of(docs: DataFrame, sketches: DataFrame, similarity, threshold: float
 
         return both.select("a", "b", "vector_a", "vector_b").mapInArrow(run, "a long, b long")
 
-    return link_groups(buckets, verify, pairs_at_once=max(100_000, 4 * classes.count()))
+    return link_groups(buckets, verify, pairs_at_once=max(100_000, 30 * classes.count()))
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
