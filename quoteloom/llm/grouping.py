@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quoteloom.session import stage
 
 
-#: Members of a bucket that are compared with all others in one round.
+#: Members of a bucket that are compared with all others in one round after the first.
 PIVOTS = 8
 
 
@@ -44,46 +44,52 @@ def components(links: DataFrame) -> DataFrame:
     return out
 
 
-def link_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], pairs_at_once: int) -> DataFrame:
+def link_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], pairs_per_member: int = 4) -> DataFrame:
     """``key``, ``root`` of every item that is linked to another one.
 
     ``buckets`` (``bucket``, ``key``: long) says which items may be linked: those
     that share a bucket. ``verify`` takes pairs (``a``, ``b``) and returns the
     linked ones.
 
-    In each round every bucket has about ``PIVOTS`` pivots, which are compared with
-    all members that are not yet in their groups, and then leave the bucket. Buckets whose
-    members have become one group are done, so a bucket of copies ends after a
-    round or two. Once no more than ``pairs_at_once`` pairs of different groups
-    are left, all of them are compared together. Every pair that shares a bucket
-    is so either compared or known to be in one group.
+    In the first round every bucket has one pivot, its least member, which is
+    compared with all others. Buckets with the same members so have the same pivot,
+    and their pairs are compared once. What became one
+    group needs no more comparing, so a bucket of copies is done. In each later
+    round buckets with several groups have about ``PIVOTS`` pivots more. Once no
+    more than ``pairs_per_member`` pairs of different groups are left for each
+    member of a bucket, all of them are compared together. Every pair that shares
+    a bucket is so either compared or known to be in one group.
     """
-    spark = buckets.sparkSession
-    many = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stage(buckets.join(many, "bucket"), "buckets", cache=False)
-    turn, links, groups = 0, None, spark.createDataFrame([], "key long, root long")
+    many = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("key").alias("pivot"))
+    members = stage(buckets.join(many.where("n > 1").select("bucket", "pivot"), "bucket"), "buckets", cache=False)
+    most = pairs_per_member * members.count()
+    members = members.where("key != pivot")
+    pairs, members = members.select(F.col("pivot").alias("a"), F.col("key").alias("b")), members.select("bucket", "key")
+    turn, last, groups = 0, False, None
     while True:
+        links = verify(stage(pairs.distinct(), "candidates", cache=False)).select("a", "b")
+        if groups is not None:
+            links = links.unionByName(groups.where("key != root").select(F.col("root").alias("a"), F.col("key").alias("b")))
+        groups = stage(components(stage(links, "links", cache=False)), "groups", cache=False)
+        if last:
+            return groups
         grouped = members.join(groups, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-        sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("key").alias("first"))
+        sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
         mixed = stage(sizes.groupBy("bucket").agg(
-            F.count("*").alias("roots"), F.min("first").alias("least"), F.sum("n").alias("members"),
+            F.count("*").alias("roots"), F.sum("n").alias("members"),
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
             .where("roots > 1"), "mixed-buckets", cache=False)
         pairs_left = mixed.agg(F.sum("pairs")).first()[0]
         if not pairs_left:
             return groups
-        last, turn = pairs_left <= pairs_at_once, turn + 1
+        last, turn = pairs_left <= most, turn + 1
+        # the same items are drawn in all buckets of a size, so that their pairs are the same too
         draw = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(1_000_000)) * F.col("members")
-        left = (grouped.join(mixed.select("bucket", "least", "members"), "bucket")
-                .withColumn("pivot", F.lit(last) | (F.col("key") == F.col("least")) | (draw < PIVOTS * 1_000_000)))
+        left = (grouped.join(mixed.select("bucket", "members"), "bucket")
+                .withColumn("pivot", F.lit(last) | (draw < PIVOTS * 1_000_000)))
         pivots = left.where("pivot").select("bucket", F.col("key").alias("a"), F.col("root").alias("root_a"))
         # two pivots of a bucket meet twice, so one of the times is left out
         pairs = pivots.join(left, "bucket").where("root_a != root and (not pivot or a < key)").select(
             F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
         if not last:
             members = stage(left.where("not pivot").select("bucket", "key"), "buckets", cache=False)
-        found = stage(verify(pairs.distinct()).select("a", "b"), "links", cache=False)
-        links = found if links is None else links.unionByName(found)
-        groups = stage(components(links), "groups", cache=False)
-        if last:
-            return groups

@@ -8,8 +8,9 @@ of their weights as probability. A shingle stops once its next arrival is later
 than all that the registers hold, so long documents cost about one arrival per
 shingle.
 
-Documents that agree in a band of registers are candidates, and candidates are
-linked if their exact probability Jaccard similarity is high enough.
+Documents that agree in a band of registers are candidates. A byte of each
+register estimates a pair's similarity, and those near the threshold or above it
+are linked if their exact probability Jaccard similarity is high enough.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ BANDS, BAND_ROWS = 40, 8
 #: A shingle within its document: a 44-bit hash above a 20-bit count (or, while sorting, below a 20-bit row).
 HASH_BITS, COUNT_BITS = 44, 20
 
+#: Standard errors by which an estimate may miss the threshold before its pair is left out.
+DOUBT = 6
+
 
 def weighted_shingles(texts: Texts, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: hashes (ascending per row), counts and row offsets.
@@ -74,7 +78,7 @@ def prob_minhash(shingles: np.ndarray, weights: np.ndarray, rows: np.ndarray, re
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``key``, ``bands`` of every row of ``docs``.
+    """``doc_id``, ``text_hash``, ``key``, ``bands``, ``signature`` of every row of ``docs``.
 
     ``key`` is a 64-bit hash of the weighted shingles: documents with the same
     ones are copies, and one of them stands for all in the steps that follow.
@@ -94,11 +98,37 @@ def sketch(docs: DataFrame) -> DataFrame:
                 offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_hash"], pa.array(keys),
-                     pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64).ravel()))],
-                    ["doc_id", "text_hash", "key", "bands"])
+                     pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64).ravel())),
+                     byte_rows(mix64(signature).astype(np.uint8))],
+                    ["doc_id", "text_hash", "key", "bands", "signature"])
 
     return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-            .mapInArrow(run, "doc_id long, text_hash long, key long, bands array<long>"))
+            .mapInArrow(run, "doc_id long, text_hash long, key long, bands array<long>, signature binary"))
+
+
+def byte_rows(values: np.ndarray) -> pa.Array:
+    """The rows of a two-dimensional array of bytes as binary values."""
+    n, width = values.shape
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(n + 1, dtype=np.int32) * width),
+                                                  pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def promising(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose signatures do not rule out a similarity of ``threshold``.
+
+    The share of equal bytes strays from the similarity by a standard error that
+    the number of registers gives; pairs more than ``DOUBT`` of them below the
+    threshold (one in a billion of those at it) are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (Texts.of(batch[name]).data.reshape(batch.num_rows, -1) for name in ("of_a", "of_b"))
+                least = threshold - DOUBT * np.sqrt(threshold * (1 - threshold) / a.shape[1])
+                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
+
+    of_a, of_b = (signatures.select(F.col("key").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
+    return pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
 def shingle_vectors(docs: DataFrame) -> DataFrame:
@@ -148,16 +178,21 @@ def plain_jaccard(a: bytes, b: bytes) -> float:
 def groups_of(docs: DataFrame, sketches: DataFrame, similarity, threshold: float) -> DataFrame:
     """``key``, ``root`` of the sketches that are linked to another one.
 
-    ``sketches``: ``key``, ``text_hash`` and ``bands`` per row of ``docs``.
+    ``sketches``: ``key``, ``text_hash``, ``bands`` and ``signature`` per row of ``docs``.
     """
-    classes = stage(sketches.groupBy("key").agg(F.min("text_hash").alias("text_hash"), F.first("bands").alias("bands")),
-                    "classes", cache=False)
+    classes = stage(sketches.groupBy("key").agg(F.min_by(F.struct("text_hash", "bands", "signature"), "text_hash")
+                                                .alias("first")).select("key", "first.*"), "classes", cache=False)
     buckets = classes.select(F.explode("bands").alias("bucket"), "key")
 
+    def members(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+        return table.join(keys, "key", "left_semi")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stage(pairs, "pairs", cache=False)
-        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        wanted = classes.select("key", "text_hash").join(keys, "key")
+        # each table is written before it is joined, so that its true size decides how
+        signed = stage(members(pairs, classes.select("key", "text_hash", "signature")), "signatures", cache=False)
+        pairs = stage(promising(pairs, signed, threshold), "pairs", cache=False)
+        wanted = stage(members(pairs, signed.select("key", "text_hash")), "wanted", cache=False)
         texts = (docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
                  .dropDuplicates(["key"]))
         vectors = stage(shingle_vectors(texts), "shingles", cache=False)
@@ -172,7 +207,7 @@ def groups_of(docs: DataFrame, sketches: DataFrame, similarity, threshold: float
 
         return both.select("a", "b", "vector_a", "vector_b").mapInArrow(run, "a long, b long")
 
-    return link_groups(buckets, verify, pairs_at_once=max(100_000, 30 * classes.count()))
+    return link_groups(buckets, verify)
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
