@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.near_duplicates import byte_rows, groups_of, plain_jaccard
+from quoteloom.llm.near_duplicates import groups_of
 from quoteloom.llm.text_arrays import Texts, mix64, range_hashes, run_hashes, slices
 from quoteloom.session import stage
 
@@ -109,13 +109,13 @@ def group_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 offsets = pa.array(np.arange(len(raw) + 1, dtype=np.int32) * bands)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_hash"], part["text_hash"],
-                     pa.ListArray.from_arrays(offsets, pa.array(hashes)), byte_rows(raw)],
-                    ["doc_id", "text_hash", "key", "bands", "signature"])
+                     pa.ListArray.from_arrays(offsets, pa.array(hashes))],
+                    ["doc_id", "text_hash", "key", "bands"])
 
     hashed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
-    sketches = stage(hashed.mapInArrow(run, "doc_id long, text_hash long, key long, bands array<long>, signature binary"),
+    sketches = stage(hashed.mapInArrow(run, "doc_id long, text_hash long, key long, bands array<long>"),
                      "fingerprint-bands", cache=False)
-    groups = groups_of(docs.withColumn("text", F.coalesce("text", F.lit(""))), sketches, plain_jaccard, threshold)
+    groups = groups_of(docs.withColumn("text", F.coalesce("text", F.lit(""))), sketches, threshold)
     placed = sketches.select("doc_id", "key").join(groups, "key", "left").select(
         "doc_id", F.coalesce("root", "key").alias("root"))
     return placed.join(placed.groupBy("root").agg(F.min("doc_id").alias("group_id")), "root").select("doc_id", "group_id")

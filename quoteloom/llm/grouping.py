@@ -1,7 +1,7 @@
 """Groups of linked items, found without listing all pairs of a bucket.
 
-Both parts keep every step linear in its input however large a bucket or a group
-is, and run as Spark joins and aggregations; nothing is collected.
+Both parts run as Spark joins and aggregations; nothing is collected, and only
+linked pairs and pairs with a bucket's pivot are ever written.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from quoteloom.session import stage
 
 
-#: Members of a bucket that are compared with all others in one round after the first.
-PIVOTS = 8
-
-
 def components(links: DataFrame) -> DataFrame:
     """``key``, ``root`` for every item of ``links`` (``a``, ``b``: long): linked items share a root.
 
@@ -44,52 +40,56 @@ def components(links: DataFrame) -> DataFrame:
     return out
 
 
-def link_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], pairs_per_member: int = 4) -> DataFrame:
+def link_groups(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """``key``, ``root`` of every item that is linked to another one.
 
-    ``buckets`` (``bucket``, ``key``: long) says which items may be linked: those
-    that share a bucket. ``verify`` takes pairs (``a``, ``b``) and returns the
-    linked ones.
+    Items that share a bucket are linked if the Jaccard similarity of their sets
+    is ``threshold`` or more. ``buckets``: ``bucket``, ``key`` (long), each pair
+    once. ``sets_of`` takes a table of keys and returns their sets (``key``,
+    ``members``: array of distinct long).
 
-    In the first round every bucket has one pivot, its least member, which is
-    compared with all others. Buckets with the same members so have the same pivot,
-    and their pairs are compared once. What became one
-    group needs no more comparing, so a bucket of copies is done. In each later
-    round buckets with several groups have about ``PIVOTS`` pivots more. Once no
-    more than ``pairs_per_member`` pairs of different groups are left for each
-    member of a bucket, all of them are compared together. Every pair that shares
-    a bucket is so either compared or known to be in one group.
+    First every bucket's members are compared with its pivot, the item that meets
+    most others over all buckets: it tends to be the text that the others were
+    made from. Buckets that are one group then need no more comparing. In the
+    others, items outside the bucket's largest group are compared with all items
+    of other groups. That happens inside the join, which only returns linked pairs.
     """
-    many = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("key").alias("pivot"))
-    members = stage(buckets.join(many.where("n > 1").select("bucket", "pivot"), "bucket"), "buckets", cache=False)
-    most = pairs_per_member * members.count()
-    members = members.where("key != pivot")
-    pairs, members = members.select(F.col("pivot").alias("a"), F.col("key").alias("b")), members.select("bucket", "key")
-    turn, last, groups = 0, False, None
-    while True:
-        links = verify(stage(pairs.distinct(), "candidates", cache=False)).select("a", "b")
-        if groups is not None:
-            links = links.unionByName(groups.where("key != root").select(F.col("root").alias("a"), F.col("key").alias("b")))
-        groups = stage(components(stage(links, "links", cache=False)), "groups", cache=False)
-        if last:
-            return groups
-        grouped = members.join(groups, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-        sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        mixed = stage(sizes.groupBy("bucket").agg(
-            F.count("*").alias("roots"), F.sum("n").alias("members"),
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-            .where("roots > 1"), "mixed-buckets", cache=False)
-        pairs_left = mixed.agg(F.sum("pairs")).first()[0]
-        if not pairs_left:
-            return groups
-        last, turn = pairs_left <= most, turn + 1
-        # the same items are drawn in all buckets of a size, so that their pairs are the same too
-        draw = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(1_000_000)) * F.col("members")
-        left = (grouped.join(mixed.select("bucket", "members"), "bucket")
-                .withColumn("pivot", F.lit(last) | (draw < PIVOTS * 1_000_000)))
-        pivots = left.where("pivot").select("bucket", F.col("key").alias("a"), F.col("root").alias("root_a"))
-        # two pivots of a bucket meet twice, so one of the times is left out
-        pairs = pivots.join(left, "bucket").where("root_a != root and (not pivot or a < key)").select(
-            F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
-        if not last:
-            members = stage(left.where("not pivot").select("bucket", "key"), "buckets", cache=False)
+    many = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stage(buckets.join(many, "bucket"), "buckets", cache=False)
+    met = stage(shared.groupBy("key").agg(F.sum("n").alias("met")), "met", cache=False)
+    sets = stage(sets_of(met.select("key")), "sets", cache=False).withColumn("size", F.size("members"))
+    pivots = shared.join(met, "key").groupBy("bucket").agg(F.max_by("key", F.struct("met", "key")).alias("pivot"))
+    others = stage(shared.join(pivots, "bucket").where("key != pivot").select("bucket", "key", "pivot"),
+                   "others", cache=False)
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*(F.col(c).alias(f"{c}_{name}") for c in table.columns))
+
+    # sizes that differ too much settle a pair without its members
+    common = F.size(F.array_intersect("members_a", "members_b"))
+    alike = (F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")) & (
+        common >= threshold * (F.col("size_a") + F.col("size_b") - common))
+    pairs = others.select(F.col("pivot").alias("key_a"), F.col("key").alias("key_b")).distinct()
+    links = (pairs.join(side(sets, "b"), "key_b").join(side(sets, "a"), "key_a").where(alike)
+             .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")))
+    groups = components(stage(links, "links", cache=False))
+
+    placed = stage(others.join(groups, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root")),
+                   "placed", cache=False)
+    mixed = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("largest"))
+             .where("roots > 1").select("bucket", "largest"))
+    left = stage(placed.join(mixed, "bucket").withColumn("apart", F.expr("root != largest")).drop("largest"),
+                 "mixed-buckets", cache=False)
+    if left.isEmpty():
+        return groups
+    full = left.join(sets, "key")
+    # two items outside the largest group meet twice, so one of the times is left out
+    more = (side(full.where("apart"), "a").join(side(full, "b"), (F.col("bucket_a") == F.col("bucket_b"))
+                                                & F.expr("root_a != root_b and (not apart_b or key_a < key_b)") & alike)
+            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
+    more = stage(more, "more-links", cache=False)
+    if more.isEmpty():
+        return groups
+    return components(stage(more.unionByName(groups.where("key != root").select(
+        F.col("root").alias("a"), F.col("key").alias("b"))), "links", cache=False))

@@ -8,9 +8,8 @@ of their weights as probability. A shingle stops once its next arrival is later
 than all that the registers hold, so long documents cost about one arrival per
 shingle.
 
-Documents that agree in a band of registers are candidates. A byte of each
-register estimates a pair's similarity, and those near the threshold or above it
-are linked if their exact probability Jaccard similarity is high enough.
+Documents that agree in a band of registers are candidates. They are verified
+by the exact Jaccard similarity of their sets of shingles.
 """
 
 from __future__ import annotations
@@ -29,11 +28,8 @@ from quoteloom.session import stage
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 8
 
-#: A shingle within its document: a 44-bit hash above a 20-bit count (or, while sorting, below a 20-bit row).
-HASH_BITS, COUNT_BITS = 44, 20
-
-#: Standard errors by which an estimate may miss the threshold before its pair is left out.
-DOUBT = 6
+#: Bits of a shingle's hash; the rest of 64 hold its row while shingles are sorted.
+HASH_BITS = 44
 
 
 def weighted_shingles(texts: Texts, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +74,7 @@ def prob_minhash(shingles: np.ndarray, weights: np.ndarray, rows: np.ndarray, re
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``key``, ``bands``, ``signature`` of every row of ``docs``.
+    """``doc_id``, ``text_hash``, ``key``, ``bands`` of every row of ``docs``.
 
     ``key`` is a 64-bit hash of the weighted shingles: documents with the same
     ones are copies, and one of them stands for all in the steps that follow.
@@ -98,129 +94,54 @@ def sketch(docs: DataFrame) -> DataFrame:
                 offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_hash"], pa.array(keys),
-                     pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64).ravel())),
-                     byte_rows(mix64(signature).astype(np.uint8))],
-                    ["doc_id", "text_hash", "key", "bands", "signature"])
+                     pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64).ravel()))],
+                    ["doc_id", "text_hash", "key", "bands"])
 
     return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-            .mapInArrow(run, "doc_id long, text_hash long, key long, bands array<long>, signature binary"))
-
-
-def byte_rows(values: np.ndarray) -> pa.Array:
-    """The rows of a two-dimensional array of bytes as binary values."""
-    n, width = values.shape
-    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(n + 1, dtype=np.int32) * width),
-                                                  pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def promising(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` whose signatures do not rule out a similarity of ``threshold``.
-
-    The share of equal bytes strays from the similarity by a standard error that
-    the number of registers gives; pairs more than ``DOUBT`` of them below the
-    threshold (one in a billion of those at it) are left out.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (Texts.of(batch[name]).data.reshape(batch.num_rows, -1) for name in ("of_a", "of_b"))
-                least = threshold - DOUBT * np.sqrt(threshold * (1 - threshold) / a.shape[1])
-                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
-
-    of_a, of_b = (signatures.select(F.col("key").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
-    return pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
+            .mapInArrow(run, "doc_id long, text_hash long, key long, bands array<long>"))
 
 
-def shingle_vectors(docs: DataFrame) -> DataFrame:
-    """``key``, ``vector`` for ``docs`` (``key``, ``text``): the shingles and counts as sorted 64-bit integers."""
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """``key``, ``members`` for ``docs`` (``key``, ``text``): the hashes of the distinct shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                shingles, counts, rows = weighted_shingles(Texts.of(part["text"]))
-                packed = ((shingles << np.uint64(COUNT_BITS))
-                          | np.minimum(counts, (1 << COUNT_BITS) - 1).astype(np.uint64))
+                shingles, _, rows = weighted_shingles(Texts.of(part["text"]))
                 yield pa.RecordBatch.from_arrays(
-                    [part["key"], pa.array([packed[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])], pa.binary())],
-                    ["key", "vector"])
-
-    return docs.select("key", "text").mapInArrow(run, "key long, vector binary")
-
-
-def unpack(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.frombuffer(vector, np.uint64)
-    return packed >> np.uint64(COUNT_BITS), (packed & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
-
+                    [part["key"], pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)),
+                                                           pa.array(shingles.view(np.int64)))],
+                    ["key", "members"])
 
-def probability_jaccard(a: bytes, b: bytes) -> float:
-    """Exact probability Jaccard similarity of two shingle vectors; 1 for two empty ones."""
-    (x_keys, x), (y_keys, y) = unpack(a), unpack(b)
-    if not len(x_keys) or not len(y_keys):
-        return float(len(x_keys) == len(y_keys))
-    x, y = weights_of(x), weights_of(y)
-    common, at_x, at_y = np.intersect1d(x_keys, y_keys, assume_unique=True, return_indices=True)
-    if not len(common):
-        return 0.0
-    shared_x, shared_y = x[at_x], y[at_y]
-    only_x, only_y = x.sum() - shared_x.sum(), y.sum() - shared_y.sum()
-    ratios, which = np.unique(shared_x / shared_y, return_inverse=True)
-    # the sum over all shingles of max(x_j / x_i, y_j / y_i), for each ratio x_i / y_i that occurs
-    totals = np.array([only_x + r * only_y + np.maximum(shared_x, r * shared_y).sum() for r in ratios])
-    return float((shared_x / totals[which]).sum())
+    return docs.select("key", "text").mapInArrow(run, "key long, members array<long>")
 
 
-def plain_jaccard(a: bytes, b: bytes) -> float:
-    """Jaccard similarity of the two sets of shingles; 1 for two empty ones."""
-    x, y = unpack(a)[0], unpack(b)[0]
-    common = len(np.intersect1d(x, y, assume_unique=True))
-    return common / (len(x) + len(y) - common) if len(x) or len(y) else 1.0
-
-
-def groups_of(docs: DataFrame, sketches: DataFrame, similarity, threshold: float) -> DataFrame:
+def groups_of(docs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """``key``, ``root`` of the sketches that are linked to another one.
 
-    ``sketches``: ``key``, ``text_hash``, ``bands`` and ``signature`` per row of ``docs``.
+    ``sketches``: ``key``, ``text_hash`` and ``bands`` per row of ``docs``.
     """
-    classes = stage(sketches.groupBy("key").agg(F.min_by(F.struct("text_hash", "bands", "signature"), "text_hash")
-                                                .alias("first")).select("key", "first.*"), "classes", cache=False)
-    buckets = classes.select(F.explode("bands").alias("bucket"), "key")
-
-    def members(pairs: DataFrame, table: DataFrame) -> DataFrame:
-        keys = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-        return table.join(keys, "key", "left_semi")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        # each table is written before it is joined, so that its true size decides how
-        signed = stage(members(pairs, classes.select("key", "text_hash", "signature")), "signatures", cache=False)
-        pairs = stage(promising(pairs, signed, threshold), "pairs", cache=False)
-        wanted = stage(members(pairs, signed.select("key", "text_hash")), "wanted", cache=False)
-        texts = (docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
-                 .dropDuplicates(["key"]))
-        vectors = stage(shingle_vectors(texts), "shingles", cache=False)
-        both = (pairs.join(vectors.select(F.col("key").alias("b"), F.col("vector").alias("vector_b")), "b")
-                .join(vectors.select(F.col("key").alias("a"), F.col("vector").alias("vector_a")), "a"))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                alike = [similarity(a.as_py(), b.as_py()) >= threshold
-                         for a, b in zip(batch["vector_a"], batch["vector_b"])]
-                yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+    classes = stage(sketches.groupBy("key").agg(F.min_by(F.struct("text_hash", "bands"), "text_hash").alias("first"))
+                    .select("key", "first.*"), "classes", cache=False)
 
-        return both.select("a", "b", "vector_a", "vector_b").mapInArrow(run, "a long, b long")
+    def sets_of(keys: DataFrame) -> DataFrame:
+        wanted = classes.select("key", "text_hash").join(keys, "key")
+        texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
+        return shingle_sets(texts).dropDuplicates(["key"])
 
-    return link_groups(buckets, verify)
+    return link_groups(classes.select(F.explode(F.array_distinct("bands")).alias("bucket"), "key"), sets_of, threshold)
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``group_id``, ``group_size`` of every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
-    Documents whose similarity is ``threshold`` or more are linked, and linked
+    Documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more are linked, and linked
     documents form a group, named by its least ``doc_id``. A document like no
     other is a group of one. Documents without words (NULL, empty, white space)
     are copies of each other. Two documents at the threshold share a band with
     a probability above 0.999.
     """
     sketches = stage(sketch(docs), "sketches", cache=False)
-    groups = groups_of(docs, sketches, probability_jaccard, threshold)
+    groups = groups_of(docs, sketches, threshold)
     placed = sketches.select("doc_id", "key").join(groups, "key", "left").select(
         "doc_id", F.coalesce("root", "key").alias("root"))
     totals = placed.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -64,21 +65,19 @@ def test_words_and_offsets():
     assert found.row_offsets.tolist() == [0, 2, 2, 3, 4]
 
 
-def test_probability_jaccard_by_definition_and_by_signature(spark):
+def test_signatures_estimate_the_probability_jaccard():
     rng = random.Random(3)
     base = words(rng, 300)
     texts = [" ".join(base), " ".join(base[:200] + words(rng, 60)), " ".join(base[:20] * 8 + base)]
-    vectors = [r.vector for r in near_duplicates.shingle_vectors(spark.createDataFrame(
-        list(enumerate(texts)), "key long, text string")).orderBy("key").collect()]
+    shingles, counts, rows = near_duplicates.weighted_shingles(Texts.of(texts))
+    weights = near_duplicates.weights_of(counts)
+    signatures = near_duplicates.prob_minhash(shingles, weights, rows, 4000)
+    sets = [dict(zip(shingles[i:j].tolist(), weights[i:j])) for i, j in zip(rows[:-1], rows[1:])]
     for a, b in ((0, 1), (0, 2), (1, 2)):
-        (p, x), (q, y) = near_duplicates.unpack(vectors[a]), near_duplicates.unpack(vectors[b])
-        wx, wy = (dict(zip(k.tolist(), near_duplicates.weights_of(c))) for k, c in ((p, x), (q, y)))
-        every = wx.keys() | wy.keys()
-        exact = sum(1 / sum(max(wx.get(j, 0) / wx[i], wy.get(j, 0) / wy[i]) for j in every) for i in wx.keys() & wy.keys())
-        assert near_duplicates.probability_jaccard(vectors[a], vectors[b]) == pytest.approx(exact)
-        drawn = [near_duplicates.prob_minhash(k, near_duplicates.weights_of(c), np.array([0, len(k)]), 4000)
-                 for k, c in ((p, x), (q, y))]
-        assert (drawn[0] == drawn[1]).mean() == pytest.approx(exact, abs=0.04)
+        x, y = sets[a], sets[b]
+        every = x.keys() | y.keys()
+        exact = sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in every) for i in x.keys() & y.keys())
+        assert (signatures[a] == signatures[b]).mean() == pytest.approx(exact, abs=0.04)
 
 
 def test_near_duplicates(spark):
@@ -115,11 +114,36 @@ def test_groups_are_the_connected_components(spark):
     got = {r.key: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got.keys() == parent.keys()
     assert len({(find(k), r) for k, r in got.items()}) == len(set(map(find, parent))) == len(set(got.values()))
-    # one bucket, compared pivot by pivot and all at once
-    buckets = spark.createDataFrame([(1, k) for k in range(12)], "bucket long, key long")
-    for at_once in (0, 1000):
-        groups = link_groups(buckets, lambda pairs: pairs.where("a % 3 = b % 3"), at_once)
-        assert {r.key % 3 for r in groups.collect()} == {0, 1, 2} and groups.select("root").distinct().count() == 3
+
+
+def test_links_within_buckets_are_those_of_all_pairs(spark):
+    rng = random.Random(11)
+    # edited copies of three sets of numbers, some far from their first one, spread over hot and small buckets
+    sets = {0: set()}
+    for i in range(1, 120):
+        start = 1000 * (i % 3)
+        kept = rng.sample(range(start, start + 40), rng.randint(28, 40))
+        sets[i] = set(kept) | {10_000 + 100 * i + j for j in range(rng.randint(0, 3))}
+    buckets = {(rng.randrange(6), k) for k in sets for _ in range(2)} | {(50 + k // 2, k) for k in sets}
+    threshold, parent = 0.75, {k: k for k in sets}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    linked = set()
+    for (p, a), (q, b) in itertools.combinations(sorted(buckets), 2):
+        if p == q and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
+            linked |= {a, b}
+            parent[find(a)] = find(b)
+    table = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "key long, members array<long>")
+    groups = link_groups(spark.createDataFrame(sorted(buckets), "bucket long, key long"),
+                         lambda keys: table.join(keys, "key"), threshold)
+    got = {r.key: r.root for r in groups.collect()}
+    linked -= {0}
+    assert got.keys() - {0} == linked and len(linked) > 60
+    assert len({(find(k), got[k]) for k in linked}) == len({find(k) for k in linked}) == len({got[k] for k in linked})
 
 
 def labelled(spark, seed, spoil):
