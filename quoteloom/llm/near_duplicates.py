@@ -134,11 +134,12 @@ def groups_of(docs: DataFrame, sketches: DataFrame, threshold: float) -> DataFra
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``group_id``, ``group_size`` of every row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
-    Documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more are linked, and linked
-    documents form a group, named by its least ``doc_id``. A document like no
-    other is a group of one. Documents without words (NULL, empty, white space)
-    are copies of each other. Two documents at the threshold share a band with
-    a probability above 0.999.
+    Documents whose sets of shingles have a Jaccard similarity of ``threshold``
+    or more are linked, and linked documents form a group, named by its least
+    ``doc_id``. A document like no other is a group of one. Documents without
+    words (NULL, empty, white space) are copies of each other. Two documents
+    whose weighted similarity is at the threshold share a band with a
+    probability above 0.999.
     """
     sketches = stage(sketch(docs), "sketches", cache=False)
     groups = groups_of(docs, sketches, threshold)
