@@ -1,9 +1,11 @@
 """Find passages of benchmark items in documents, edited copies among them.
 
-The rarer half of each item's three-word runs are its seeds; how rare a run is
-follows from how often its words occur in all documents. A document that holds a
-seed is aligned with the item around it, word by word, by Smith-Waterman, so
-changed, missing and added words lower the score but do not hide a copy.
+All three-word runs of an item are its seeds, and the rarer half of them weighs
+more; how rare a run is follows from how often its words occur in all documents.
+A document that holds a rare seed is aligned with the item around it, word by
+word, by Smith-Waterman, so changed, missing and added words lower the score but
+do not hide a copy. Where only common seeds stand, it is aligned if enough of the
+item's words are there for a score at the threshold.
 
 The benchmark is read in blocks of bounded size. Each block goes to all tasks,
 which scan whole documents; no document is shuffled.
@@ -20,10 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.text_arrays import Texts, range_hashes, run_hashes, slices
+from quoteloom.llm.text_arrays import Texts, mix64, range_hashes, run_hashes, slices
 
 SEED_WORDS = 3
 BLOCK_BYTES = 4 << 20
+#: Places of seeds that are looked at together, unless one document has more.
+MOST_HITS = 1 << 20
 
 
 def normal_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,23 +65,34 @@ class Items:
     seeds: np.ndarray
     seed_items: np.ndarray
     seed_places: np.ndarray
+    seed_rare: np.ndarray
 
     @classmethod
     def of(cls, ids: list, words: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray) -> Items:
         """``counts``: how often each word of the sorted ``vocabulary`` occurs in the documents."""
         commonness = np.log(counts + 1.0)
-        seeds, items, places = [], [], []
+        seeds, items, places, rare = [], [], [], []
         for i, item in enumerate(words):
             runs = run_hashes(item, np.array([0, len(item)]), SEED_WORDS)[0]
             known = commonness[np.searchsorted(vocabulary, item)]
             score = np.convolve(known, np.ones(min(SEED_WORDS, len(item))), "valid")
-            at = np.flatnonzero(score <= np.median(score))
-            seeds.append(runs[at])
-            items.append(np.full(len(at), i))
-            places.append(at)
-        seeds, items, places = map(np.concatenate, (seeds, items, places))
+            seeds.append(runs)
+            items.append(np.full(len(runs), i))
+            places.append(np.arange(len(runs)))
+            rare.append(score <= np.median(score))
+        seeds, items, places, rare = map(np.concatenate, (seeds, items, places, rare))
         order = np.argsort(seeds, kind="stable")
-        return cls(ids, words, seeds[order], items[order], places[order])
+        return cls(ids, words, seeds[order], items[order], places[order], rare[order])
+
+    def words_there(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """How many words of each item stand anywhere in ``words[start:end]``: no alignment scores more."""
+        size = np.array([len(self.words[i]) for i in item], np.int64)
+        pair = np.arange(len(item), dtype=np.uint64)
+        n = end - start
+        at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+        passages = mix64(words[at] + mix64(np.repeat(pair, n) + np.uint64(1)))
+        wanted = mix64(np.concatenate([self.words[i] for i in item]) + mix64(np.repeat(pair, size) + np.uint64(1)))
+        return np.add.reduceat(np.isin(wanted, passages), np.cumsum(size) - size, dtype=np.int64)
 
     def leaks(self, words: np.ndarray, rows: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Row, item and score (share of the item that is found) of every leak in a slice of documents."""
@@ -86,6 +101,10 @@ class Items:
         at = np.flatnonzero(hit)
         low = np.searchsorted(self.seeds, runs[at], side="left")
         n = np.searchsorted(self.seeds, runs[at], side="right") - low
+        if n.sum() > MOST_HITS and len(rows) > 2:
+            half = len(rows) // 2
+            return self.leaks(words, rows[:half + 1], threshold) + [
+                (r + half, i, s) for r, i, s in self.leaks(words, rows[half:], threshold)]
         seed = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
         at = np.repeat(at, n)
         row = np.searchsorted(run_rows, at, side="right") - 1
@@ -93,19 +112,26 @@ class Items:
         # where the item would begin in the document
         begin = at - run_rows[row] - self.seed_places[seed]
         order = np.lexsort((begin, item, row))
-        row, item, begin = row[order], item[order], begin[order]
+        row, item, begin, rare = row[order], item[order], begin[order], self.seed_rare[seed][order]
         size = np.array([len(w) for w in self.words])
         slack = size // 4 + 2
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(begin) > slack[item[1:]])
         first = np.flatnonzero(new)
+        if not len(first):
+            return []
         last = np.append(first[1:], len(row)) - 1
+        row, item, rare = row[first], item[first], np.logical_or.reduceat(rare, first)
+        start = rows[row] + np.maximum(begin[first] - slack[item], 0)
+        end = np.minimum(rows[row] + begin[last] + size[item] + slack[item], rows[row + 1])
+        common = np.flatnonzero(~rare)
+        if len(common):
+            there = self.words_there(words, item[common], start[common], end[common])
+            rare[common] = there >= threshold * size[item[common]]
         best: dict[tuple[int, int], float] = {}
-        for a, b in zip(first, last):
-            r, i = int(row[a]), int(item[a])
-            start = rows[r] + max(begin[a] - slack[i], 0)
-            end = min(rows[r] + begin[b] + size[i] + slack[i], rows[r + 1])
-            score = align(self.words[i], words[start:end]) / size[i]
+        for k in np.flatnonzero(rare):
+            r, i = int(row[k]), int(item[k])
+            score = align(self.words[i], words[start[k]:end[k]]) / size[i]
             if score >= threshold:
                 best[r, i] = max(best.get((r, i), 0.0), score)
         return [(r, i, s) for (r, i), s in best.items()]

@@ -276,6 +276,25 @@ def test_leaks_of_whole_and_edited_items(spark):
     assert got.keys() == {(1, 0), (2, 1), (5, 3)} and got[1, 0] == got[5, 3] == 1 and 0.5 < got[2, 1] < 1
 
 
+def test_leaks_whose_rare_words_are_replaced(spark):
+    rng = random.Random(37)
+    usual = words(rng, 60)
+    # every fourth word is a rare one, and the copies have others there
+    items = [[rng.choice(usual) if i % 4 < 3 else words(rng, 1)[0] + "rare" for i in range(32)] for _ in range(20)]
+    copies = [[w if i % 4 < 3 else words(rng, 1)[0] + "new" for i, w in enumerate(item)] for item in items]
+    rows = [(i, " ".join(words(rng, 50) + copy + words(rng, 50))) for i, copy in enumerate(copies)]
+    rows += [(100 + i, " ".join(rng.choices(usual, k=200))) for i in range(50)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score
+           for r in decontamination.find_leaks(documents(spark, rows), benchmark).collect()}
+    assert all(got[i, i] >= 20 / 32 for i in range(20))
+    # no document that is aligned with an item is left out
+    hashes, offsets = decontamination.normal_words(pa.array([" ".join(w) for w in items] + [t for _, t in rows]))
+    every = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    assert got.keys() >= {(rows[d][0], i) for d in range(20) for i in range(20)
+                          if decontamination.align(every[i], every[20 + d]) >= 16}
+
+
 def test_alignment_by_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(50):
