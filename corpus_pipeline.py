@@ -40,8 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their target weights; each row is the part of a document in one slot."""
-    return (mixing.mix_documents(docs.select(*COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
+    """Mix the sources to their target weights; each pass over a source gives its documents in one piece."""
+    return (mixing.mix_whole_documents(docs.select(*COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
             .select(*COLUMNS))
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.llm.text_arrays import Texts, mix64, slices
+from quoteloom.llm.text_arrays import Texts, Words, mix64, slices
 from quoteloom.session import stage
 
 BLOCK_WORDS = 256
@@ -114,7 +114,7 @@ def permuted(index: np.ndarray, n: int, keys: np.ndarray) -> np.ndarray:
 
 
 def draw_slots(docs: DataFrame, sources: list[Source], shard_slots: int, seed: int) -> DataFrame:
-    """``shard``, ``slot``, ``source_no``, ``block`` of every slot of the mix."""
+    """``shard``, ``slot``, ``source_no``, ``block`` of every slot of the mix, and the ``pass`` that takes the block."""
     slots = np.array([s.slots for s in sources], np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,18 +123,19 @@ def draw_slots(docs: DataFrame, sources: list[Source], shard_slots: int, seed: i
                 counts, before = shard_draw(slots, shard, shard_slots, seed)
                 source = np.repeat(np.arange(len(counts)), counts)
                 number = np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts - before, counts)
-                block = np.empty(len(source), np.int64)
+                block, passes = np.empty(len(source), np.int64), np.empty(len(source), np.int64)
                 for s in np.flatnonzero(counts):
                     mine, n = source == s, sources[s].blocks
-                    passes = (number[mine] // n).astype(np.uint64)
-                    block[mine] = permuted(number[mine] % n, n, mix64(passes + np.uint64((seed << 32) + (int(s) << 8))))
+                    passes[mine] = number[mine] // n
+                    keys = mix64(passes[mine].astype(np.uint64) + np.uint64((seed << 32) + (int(s) << 8)))
+                    block[mine] = permuted(number[mine] % n, n, keys)
                 place = np.random.default_rng([seed, shard]).permutation(len(source))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(source), shard)), pa.array(place), pa.array(source), pa.array(block)],
-                    ["shard", "slot", "source_no", "block"])
+                    [pa.array(np.full(len(source), shard)), pa.array(place), pa.array(source), pa.array(block),
+                     pa.array(passes)], ["shard", "slot", "source_no", "block", "pass"])
 
     shards = -(-int(slots.sum()) // shard_slots)
-    return docs.sparkSession.range(shards).mapInArrow(run, "shard long, slot long, source_no long, block long")
+    return docs.sparkSession.range(shards).mapInArrow(run, "shard long, slot long, source_no long, block long, pass long")
 
 
 def place_documents(docs: DataFrame, weights: tuple[float, ...], most_repeats: int, block_words: int,
@@ -162,6 +163,14 @@ def place_documents(docs: DataFrame, weights: tuple[float, ...], most_repeats: i
     return placed, sources
 
 
+def blocks_of(placed: DataFrame, block_words: int) -> DataFrame:
+    """``source_no``, ``start``, ``size``, ``block``: every block that holds words of a placed document."""
+    last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
+    return placed.where("size > 0").select(
+        "source_no", "start", "size",
+        F.explode(F.sequence(F.floor(F.col("start") / block_words), last)).alias("block"))
+
+
 def words_taken(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3,
                 block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 17) -> DataFrame:
     """What the mix takes of every row of ``docs`` (``doc_id``, ``text``, ``source``).
@@ -172,10 +181,7 @@ def words_taken(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     placed, sources = place_documents(docs.select("doc_id", "text", "source"), weights, most_repeats, block_words, seed)
     placed = stage(placed.drop("text", "source"), "placed-documents", cache=False)
     times = draw_slots(docs, sources, shard_slots, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
-    parts = placed.where("size > 0").select(
-        "source_no", "start", "size",
-        F.explode(F.sequence(F.floor(F.col("start") / block_words), last)).alias("block"))
+    parts = blocks_of(placed, block_words)
     words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
              - F.greatest("start", F.col("block") * block_words))
     taken = (parts.join(times, ["source_no", "block"]).groupBy("source_no", "start")
@@ -186,6 +192,17 @@ def words_taken(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
+def block_edges(texts: Texts, words: Words, i: int, start: int, block_words: int) -> tuple[int, list[int]]:
+    """The first block of row ``i``, which has words, and the bounds of its parts in this block and the next ones.
+
+    A part begins with a word and keeps the white space after it.
+    """
+    a, b = words.row_offsets[i], words.row_offsets[i + 1]
+    first, last = start // block_words, (start + b - a - 1) // block_words
+    inner = words.starts[a - start + np.arange(first + 1, last + 1) * block_words]
+    return int(first), [texts.offsets[i], *inner, texts.offsets[i + 1]]
+
+
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3,
                   block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 17) -> DataFrame:
     """The mixed corpus: for every slot, the parts of documents in its block.
@@ -205,15 +222,11 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_
                 data = texts.data.tobytes()
                 row, block, cut = [], [], []
                 for i in range(len(texts)):
-                    a, b = words.row_offsets[i], words.row_offsets[i + 1]
-                    if a == b:
+                    if words.row_offsets[i] == words.row_offsets[i + 1]:
                         continue
-                    first, last = start[i] // block_words, (start[i] + b - a - 1) // block_words
-                    # a part begins with a word and keeps the white space after it
-                    edges = [texts.offsets[i], *words.starts[a - start[i] + np.arange(first + 1, last + 1) * block_words],
-                             texts.offsets[i + 1]]
+                    first, edges = block_edges(texts, words, i, start[i], block_words)
                     row += [i] * (len(edges) - 1)
-                    block += range(first, last + 1)
+                    block += range(first, first + len(edges) - 1)
                     cut += [data[x:y].decode() for x, y in zip(edges, edges[1:])]
                 at = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -227,3 +240,50 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_
     slots = draw_slots(docs, sources, shard_slots, seed)
     return (parts.join(slots, (parts.mix_source == slots.source_no) & (parts.mix_block == slots.block))
             .select(*names, "shard", "slot"))
+
+
+def mix_whole_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3,
+                        block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 17) -> DataFrame:
+    """The words of ``mix_documents`` with the parts of each document joined again.
+
+    Rows have the columns of ``docs``. Every pass that takes all blocks of a
+    document gives its whole text. The last pass over a source may leave blocks
+    out; what it takes of a document is then one row for each run of neighbouring
+    blocks, so no row joins words that are apart in the document.
+    """
+    names = docs.columns
+    placed, sources = place_documents(docs, weights, most_repeats, block_words, seed)
+    taken = (blocks_of(placed, block_words).join(draw_slots(docs, sources, shard_slots, seed), ["source_no", "block"])
+             .groupBy("source_no", "start").agg(F.array_sort(F.collect_list(F.struct("pass", "block"))).alias("mix_taken")))
+    # only rows with words advance the stream, so their start names them
+    rows = placed.where("size > 0").join(taken, ["source_no", "start"])
+    others = [f for f in placed.select(*names).schema.fields if f.name != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                texts = Texts.of(part["text"])
+                words, start = texts.words(), part["mix_start"].to_numpy()
+                data = texts.data.tobytes()
+                row, begins, ends = [], [], []
+                for i, found in enumerate(part["mix_taken"].to_pylist()):
+                    first, edges = block_edges(texts, words, i, start[i], block_words)
+                    before = None
+                    for take in found:
+                        at = take["block"] - first
+                        if before == (take["pass"], at - 1):
+                            ends[-1] = edges[at + 1]
+                        else:
+                            row.append(i)
+                            begins.append(edges[at])
+                            ends.append(edges[at + 1])
+                        before = take["pass"], at
+                at = pa.array(row, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[f.name].take(at) for f in others),
+                     pa.array([data[x:y].decode() for x, y in zip(begins, ends)], pa.string())],
+                    [*(f.name for f in others), "text"])
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["text string"])
+    return (rows.select(*(f.name for f in others), "text", F.col("start").alias("mix_start"), "mix_taken")
+            .mapInArrow(run, schema).select(*names))

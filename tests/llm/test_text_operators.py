@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quoteloom.llm import (
     chat,
     decontamination,
@@ -345,6 +346,27 @@ def test_mix_reaches_its_targets(spark):
     assert all(words_of.get(r.doc_id, 0) == r.taken for r in got)
 
 
+def test_mixed_documents_stay_whole(spark):
+    rng = random.Random(31)
+    texts = {i: " " * (i % 2) + " \n".join(words(rng, rng.randint(1, 900))) for i in range(60)}
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    # one source is taken once as a whole
+    assert sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect())) == sorted(map(tuple, docs.collect()))
+
+    docs = docs.withColumn("source", F.when(F.col("doc_id") % 5 == 0, "a").otherwise("b"))
+    settings = {"block_words": 32, "shard_slots": 64}
+    rows = mixing.mix_whole_documents(docs, **settings).collect()
+    taken = {r.doc_id: r.taken for r in mixing.words_taken(docs, **settings).collect()}
+    sums = collections.Counter()
+    for r in rows:
+        assert r.text in texts[r.doc_id]
+        sums[r.doc_id] += len(r.text.split())
+    assert all(sums[i] == n for i, n in taken.items())
+    whole = collections.Counter(r.doc_id for r in rows if r.text == texts[r.doc_id])
+    assert all(whole[i] == taken[i] // len(t.split()) for i, t in texts.items()) and whole[0] >= 2
+
+
 def test_shard_draws_add_up():
     slots = np.array([1000, 37, 0, 512])
     draws = [mixing.shard_draw(slots, i, 100, 4) for i in range(16)]
