@@ -7,6 +7,10 @@ anchor at the same distance, so only starts whose anchor occurs again are sorted
 and each is sorted once. The text around them, a segment, is stored once however
 many documents hold it.
 
+A line that stands in many documents, each time with other text around it, gives
+one anchor more segments than a task can sort. Their starts are then filed by a
+hash of their whole passage instead, and two places of each passage are sorted.
+
 A task sorts the starts of its segments in two stages. Suffixes smaller than
 their successors are sorted directly; the rest follow by scanning the buckets of
 first bytes in order, since each of them is one byte before a suffix that is
@@ -19,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +32,7 @@ from quoteloom.session import stage
 
 #: Bytes of the short runs that serve as anchors.
 ANCHOR_BYTES = 32
-#: Segment text that one suffix array holds.
+#: Segment text that one suffix array holds, and the most that is sorted for one anchor.
 SHARD_BYTES = 1 << 20
 
 
@@ -182,7 +187,62 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist()))
 
 
-def mark_repeats(docs: DataFrame, length: int) -> DataFrame:
+def texts_of(docs: DataFrame, segments: DataFrame) -> DataFrame:
+    """``text``, ``text_hash`` and the list of ``segments`` of every text that holds some."""
+    wanted = segments.groupBy("text_hash").agg(F.collect_list(
+        F.struct("anchor", "content", "n", "copies", "begin")).alias("segments"))
+    return (docs.select("text", "text_hash").join(wanted, "text_hash").dropDuplicates(["text_hash"])
+            .select("text", "text_hash", "segments"))
+
+
+def passage_hashes(docs: DataFrame, segments: DataFrame, length: int) -> DataFrame:
+    """``segments`` with one row for each start: ``i``, its number, and ``passage``, the hash of its ``length`` bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                texts, found = Texts.of(part["text"]), part["segments"].flatten()
+                row = np.repeat(np.arange(len(part)), pc.list_value_length(part["segments"]).to_numpy())
+                columns = {k: pc.struct_field(found, k) for k in ("anchor", "content", "n", "copies", "begin")}
+                begin, n = columns["begin"].to_numpy(), columns["n"].to_numpy()
+                ends = np.cumsum(n)
+                at = np.arange(n.sum()) + np.repeat(texts.offsets[row] + begin - ends + n, n)
+                hashes = range_hashes(texts.prefix_hashes(), at, at + length).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(hashes))
+                yield pa.RecordBatch.from_arrays(
+                    [*columns.values(), part["text_hash"].take(pa.array(row)), lists], [*columns, "text_hash", "passages"])
+
+    hashed = texts_of(docs, segments).mapInArrow(
+        run, "anchor long, content long, n long, copies long, begin long, text_hash long, passages array<long>")
+    return (stage(hashed, "passage-hashes", cache=False)
+            .select("anchor", "content", "n", "copies", "begin", "text_hash", F.posexplode("passages").alias("i", "passage")))
+
+
+def two_places(starts: DataFrame) -> DataFrame:
+    """Two places of every passage that ``starts`` hold more than once, as segments with the passage as anchor."""
+    place = F.struct("text_hash", (F.col("begin") + F.col("i")).alias("begin"))
+    pairs = (starts.groupBy("passage").agg(F.count("*").alias("uses"), F.min(place).alias("low"), F.max(place).alias("high"))
+             .where("uses > 1"))
+    one = F.lit(1).cast("long")
+    return pairs.select(F.col("passage").alias("anchor"), F.posexplode(F.array("low", "high")).alias("content", "at")).select(
+        "anchor", F.col("content").cast("long").alias("content"), one.alias("n"), one.alias("copies"),
+        "at.text_hash", "at.begin")
+
+
+def runs_of(starts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``anchor``, ``content``, ``n``, ``runs`` of the segments in ``starts`` whose passages are among the repeated ones."""
+    at = F.array_sort(F.collect_list(F.col("i").cast("long")))
+    first = F.array_except("at", F.transform("at", lambda i: i + 1))
+    last = F.array_except("at", F.transform("at", lambda i: i - 1))
+    # a segment that stands in several places is repeated as a whole
+    return (starts.where("copies = 1").join(repeated.select(F.col("anchor").alias("passage")).distinct(), "passage")
+            .select("anchor", "content", "n", "i")
+            .unionByName(starts.where("copies > 1").select("anchor", "content", "n", "i"))
+            .groupBy("anchor", "content", "n").agg(at.alias("at"))
+            .select("anchor", "content", "n", F.zip_with(
+                first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last"))).alias("runs")))
+
+
+def mark_repeats(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``text_hash``, ``spans`` (start, end in bytes; sorted, apart) for every text with repeated passages.
 
     ``docs``: ``text`` (not NULL) and its ``text_hash``. Equal texts share a row.
@@ -202,11 +262,15 @@ def mark_repeats(docs: DataFrame, length: int) -> DataFrame:
              .where("uses > 1 or twice").select("anchor"))
     places = stage(places.join(again, "anchor"), "repeated-anchors", cache=False)
     # one place stands for all that hold the same segment
-    distinct = places.groupBy("anchor", "content", "n").agg(
+    distinct = stage(places.groupBy("anchor", "content", "n").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_hash", "begin")).alias("at")).select(
-        "anchor", "content", "n", "copies", "at.text_hash", "at.begin")
-    wanted = distinct.groupBy("text_hash").agg(F.collect_list(
-        F.struct("anchor", "content", "n", "copies", "begin")).alias("segments"))
+        "anchor", "content", "n", "copies", "at.text_hash", "at.begin"), "segments", cache=False)
+    hot = stage(distinct.groupBy("anchor").agg(F.sum(F.col("n") - 1 + length).alias("size"), F.count("*").alias("segments"))
+                .where((F.col("size") > shard_bytes) & (F.col("segments") > 1)).select("anchor"), "hot-anchors", cache=False)
+    starts = None
+    if not hot.isEmpty():
+        starts = passage_hashes(docs, distinct.join(hot, "anchor"), length)
+        distinct = distinct.join(hot, "anchor", "left_anti").unionByName(two_places(starts))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,8 +285,7 @@ def mark_repeats(docs: DataFrame, length: int) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows)
 
-    texts = docs.select("text", "text_hash").join(wanted, "text_hash").dropDuplicates(["text_hash"])
-    shards = (texts.select("text", "segments")
+    shards = (texts_of(docs, distinct).select("text", "segments")
               .mapInArrow(cut, "anchor long, content long, n long, copies long, segment binary"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +305,7 @@ def mark_repeats(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 # starts with different anchors are never equal, so a shard may end between them
-                if size >= SHARD_BYTES and row["anchor"] != held[-1]["anchor"]:
+                if size >= shard_bytes and row["anchor"] != held[-1]["anchor"]:
                     yield finished()
                     held, size = [], 0
                 held.append(row)
@@ -253,6 +316,8 @@ def mark_repeats(docs: DataFrame, length: int) -> DataFrame:
     found = stage(shards.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         sort, "anchor long, content long, n long, runs array<struct<first: bigint, last: bigint>>"),
         "passage-repeats", cache=False)
+    if starts is not None:
+        found = found.unionByName(runs_of(starts, found))
     # back to every text that holds the segment; equal texts give equal rows
     spans = places.select("text_hash", "begin", "anchor", "content", "n").join(found, ["anchor", "content", "n"]).select(
         "text_hash", F.transform("runs", lambda r: F.struct(
@@ -260,16 +325,17 @@ def mark_repeats(docs: DataFrame, length: int) -> DataFrame:
     return spans.distinct().groupBy("text_hash").agg(F.array_sort(F.flatten(F.collect_list("s"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id``, ``text`` (bytes), ``n_bytes`` and ``removed`` spans of every row of ``docs``.
 
     Removes each byte of a ``length``-byte run that also starts anywhere else in
     ``docs`` (``doc_id``, ``text``), the same document included. Runs never cross
     documents and are judged on the texts as given; all their places go. NULL
     texts are empty. What remains may not be valid UTF-8, so it is binary.
+    ``shard_bytes`` bounds the text that a task sorts at once.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    marked = mark_repeats(docs, length)
+    marked = mark_repeats(docs, length, shard_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -175,7 +175,15 @@ def test_toxicity_on_held_out_labels(spark):
     assert got[1000].predicted == got[1001].predicted == 0
 
 
-def test_repeated_passages_by_brute_force(spark):
+@pytest.mark.parametrize("shard_bytes", [repeated_passages.SHARD_BYTES, 500])
+def test_repeated_passages_by_brute_force(spark, monkeypatch, shard_bytes):
+    tables, keep = {}, repeated_passages.texts_of
+
+    def texts_of(docs, segments):
+        tables["sorted"] = segments  # the last call is for the segments that are sorted
+        return keep(docs, segments)
+
+    monkeypatch.setattr(repeated_passages, "texts_of", texts_of)
     rng = random.Random(11)
     passage, rows = " ".join(words(rng, 40)), []
     for i in range(30):
@@ -187,7 +195,10 @@ def test_repeated_passages_by_brute_force(spark):
     texts = [(i, (t or "").encode()) for i, t in rows]
     uses = collections.Counter(t[a:a + length] for _, t in texts for a in range(len(t) - length + 1))
     got = {r.doc_id: r for r in repeated_passages.summarize(
-        repeated_passages.remove_repeats(documents(spark, rows), length)).collect()}
+        repeated_passages.remove_repeats(documents(spark, rows), length, shard_bytes)).collect()}
+    # no anchor has more to sort than a shard holds, unless it is a single segment
+    sizes = tables["sorted"].groupBy("anchor").agg(F.sum(F.col("n") - 1 + length).alias("size"), F.count("*").alias("n"))
+    assert sizes.where((F.col("size") > shard_bytes) & (F.col("n") > 1)).isEmpty()
     assert len(got) == len(rows)
     for i, t in texts:
         gone = np.zeros(len(t) + 2, int)
