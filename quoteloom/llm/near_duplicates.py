@@ -26,7 +26,7 @@ from quoteloom.llm.text_arrays import Texts, mix64, range_hashes, run_hashes, sl
 from quoteloom.session import stage
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 40, 8
+BANDS, BAND_ROWS = 64, 5
 
 #: Bits of a shingle's hash; the rest of 64 hold its row while shingles are sorted.
 HASH_BITS = 44
@@ -137,9 +137,13 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Documents whose sets of shingles have a Jaccard similarity of ``threshold``
     or more are linked, and linked documents form a group, named by its least
     ``doc_id``. A document like no other is a group of one. Documents without
-    words (NULL, empty, white space) are copies of each other. Two documents
-    whose weighted similarity is at the threshold share a band with a
-    probability above 0.999.
+    words (NULL, empty, white space) are copies of each other.
+
+    Two documents are compared if they share a band. With a weighted similarity
+    of 0.62 or more they do so with a probability above 0.997. It is below the
+    similarity of the sets where one text repeats passages more often: sets at
+    0.82 whose common shingles are for a third 10 times as frequent in one text
+    have 0.63.
     """
     sketches = stage(sketch(docs), "sketches", cache=False)
     groups = groups_of(docs, sketches, threshold)

@@ -99,6 +99,16 @@ def test_near_duplicates(spark):
     assert fingerprints.group_similar(documents(spark, rows)).where("group_id = 0").count() == 40
 
 
+def test_near_duplicates_that_repeat_passages(spark):
+    rng, rows = random.Random(6), []
+    for i in range(0, 60, 2):  # 30 pairs; one text of each has a third of the common passage 10 times
+        common = words(rng, 300)
+        rows += [(i, " ".join(common[:100] * 10 + common[100:] + words(rng, 28))),
+                 (i + 1, " ".join(common + words(rng, 28)))]
+    got = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(documents(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(60)}
+
+
 def test_groups_are_the_connected_components(spark):
     rng = random.Random(7)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(160)] + [(i * 7919 % 1009 + 1000, (i + 1) * 7919 % 1009 + 1000) for i in range(40)]
