@@ -19,10 +19,12 @@ from quoteloom.llm import (
     near_duplicates,
     quality,
     repeated_passages,
+    sharding,
     token_counts,
     token_files,
     toxicity,
 )
+from quoteloom.session import scratch_path
 from quoteloom.sources.tables import read_table
 
 
@@ -80,3 +82,15 @@ def source_mix_table(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passage_table(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without 400-byte passages that stand elsewhere too."""
     return repeated_passages.summarize(repeated_passages.remove_repeats(read_table(spark, root, "documents"), 400))
+
+
+def shard_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as 24 shards along a Hilbert curve; list what each file row holds.
+
+    Shards differ by one row at most, which the column ``law`` calls ``rows``.
+    ``size`` is the text's length in bytes plus 8.
+    """
+    written = sharding.write_shards(read_table(spark, root, "documents"), scratch_path(spark, "shards"), shards=24)
+    text = F.coalesce("text", F.lit(""))
+    return written.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                          F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
