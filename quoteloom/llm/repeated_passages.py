@@ -363,8 +363,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
 
 
 def summarize(cleaned: DataFrame) -> DataFrame:
-    """Sizes and digests of what ``remove_repeats`` left."""
+    """Sizes, digests and texts of what ``remove_repeats`` left; U+FFFD stands for characters that were cut in two."""
     lengths = F.transform("removed", lambda s: s["end"] - s["start"])
     return cleaned.select(
         "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
