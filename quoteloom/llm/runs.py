@@ -15,10 +15,13 @@ from quoteloom.session import stage
 _PLACE_BITS = 33  # Spark numbers the rows of a task in the low 33 bits
 
 
-def sort_into_runs(rows: DataFrame, order: list[Column], label: str) -> DataFrame:
-    """``rows`` in range-sorted runs with ``run`` and ``place``, the row's place within its run from 0."""
+def sort_into_runs(rows: DataFrame, order: list[Column], label: str, tasks: int | None = None) -> DataFrame:
+    """``rows`` in range-sorted runs with ``run`` and ``place``, the row's place within its run from 0.
+
+    Without ``tasks`` Spark chooses the number of runs.
+    """
     mark = F.monotonically_increasing_id()
-    written = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", mark),
+    written = stage(rows.repartitionByRange(*([tasks] if tasks else []), *order).sortWithinPartitions(*order).withColumn("place", mark),
                     label, cache=False)
     return written.withColumns({"run": F.shiftright("place", _PLACE_BITS),
                                 "place": F.col("place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))})
