@@ -11,6 +11,8 @@ row roles are computed by joining rows to those bounds.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ BOUND_COLUMNS = (*SERIES, "fold", "n", "test_start", "test_end", "purge_start",
 RANGE_BUCKET_MS = 3_600_000
 
 
-def fold_bounds(counts: DataFrame, k: int = 5, embargo: int = 10) -> DataFrame:
+def fold_bounds(counts: DataFrame, k: int = 5, embargo: int = 10, skip_untrained: bool = True) -> DataFrame:
     """Per series with ``n`` rows, the bounds and training size of each non-skipped fold."""
     f = F.col("fold")
     q = F.col("n").cast("long") / F.lit(k)
@@ -37,7 +39,9 @@ def fold_bounds(counts: DataFrame, k: int = 5, embargo: int = 10) -> DataFrame:
         "purge_start": F.greatest(F.lit(0).cast("long"), F.col("test_start") - embargo),
         "purge_end": F.least(F.col("n"), F.col("test_end") + embargo),
     }).withColumn("train_rows", F.col("n") - (F.col("purge_end") - F.col("purge_start")))
-    d = d.filter((F.col("test_end") > F.col("test_start")) & (F.col("train_rows") > 0))
+    d = d.filter(F.col("test_end") > F.col("test_start"))
+    if skip_untrained:
+        d = d.filter(F.col("train_rows") > 0)
     return d.select(*SERIES, F.col("fold").cast("int").alias("fold"), *BOUND_COLUMNS[3:])
 
 
@@ -128,3 +132,60 @@ def cross_series_roles(frame: DataFrame, bounds: DataFrame) -> DataFrame:
     cols = [*SERIES, "idx", "fold", "role"]
     other = roles.filter(F.col("role") != "train")
     return other.select(*cols).unionByName(hidden.select(*cols)).unionByName(kept.select(*cols))
+
+
+# ------------------------------------------------------------------ walk-forward and shared time folds
+
+def walk_forward_bounds(frame: DataFrame, k: int = 5, gap: int = 20) -> DataFrame:
+    """Bounds of the ``k`` test blocks where each trains only on rows ``gap`` or more before it.
+
+    Everything from ``gap`` rows before a block is purged. Blocks without earlier rows are skipped.
+    """
+    bounds = fold_bounds(series_counts(frame), k, 0, skip_untrained=False)
+    start = F.greatest(F.lit(0).cast("long"), F.col("test_start") - gap)
+    return bounds.withColumns({"purge_start": start, "purge_end": F.col("n"), "train_rows": start}).where("train_rows > 0")
+
+
+@dataclass(frozen=True)
+class TimeFold:
+    """A test period ``[start_ms, end_ms)`` that all series share, with an embargo on either side.
+
+    The first fold has no start and the last no end.
+    """
+
+    number: int
+    start_ms: int | None
+    end_ms: int | None
+    embargo_ms: int
+
+    def _between(self, margin: int) -> Column:
+        t = F.unix_millis("ts")
+        out = F.lit(True)
+        if self.start_ms is not None:
+            out = out & (t >= self.start_ms - margin)
+        if self.end_ms is not None:
+            out = out & (t < self.end_ms + margin)
+        return out
+
+    def tests(self) -> Column:
+        return self._between(0)
+
+    def trains(self) -> Column:
+        return ~self._between(self.embargo_ms)
+
+
+def time_folds(frame: DataFrame, k: int = 5, embargo_ms: int = 2000) -> list[TimeFold]:
+    """``k`` test periods with about equally many rows of all series together.
+
+    Every series is cut at the same times, so a pooled model loses only the rows of
+    the test period and the embargo, however the series' histories are staggered.
+    Periods without rows are left out.
+    """
+    cuts = frame.agg(F.percentile_approx(F.unix_millis("ts"), [i / k for i in range(1, k)], 10_000)).first()[0]
+    edges = [None, *sorted(set(cuts or [])), None]
+    return [TimeFold(i, a, b, embargo_ms) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+
+
+def with_time_fold(frame: DataFrame, folds: list[TimeFold]) -> DataFrame:
+    """``frame`` with ``fold``, the number of the period that tests each row."""
+    return frame.withColumn("fold", F.coalesce(*[F.when(f.tests(), F.lit(f.number)) for f in folds]).cast("int"))

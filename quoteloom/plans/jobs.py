@@ -19,6 +19,7 @@ from quoteloom.operators import features as fe
 from quoteloom.operators import folds as fo
 from quoteloom.operators import frames as fr
 from quoteloom.operators import grid as g
+from quoteloom.operators.book import order_book_snapshots
 from quoteloom.session import prepare, scratch_path, stage
 from quoteloom.sources import feeds, normalize, storage
 from quoteloom.sources.tables import read_table
@@ -153,6 +154,11 @@ def depth_features_table(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, feats, "depth_features", "1000ms", list(fe.DEPTH_FEATURE_COLUMNS))
 
 
+def order_book_snapshots_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best levels per side of every series' rebuilt order book, each second with updates."""
+    return order_book_snapshots(_depth_levels(spark, root))
+
+
 # ------------------------------------------------------------------ trade flow
 
 def trade_buckets_table(spark: SparkSession, root: str) -> DataFrame:

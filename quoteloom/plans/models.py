@@ -7,12 +7,15 @@ feature pipeline, and a lost executor recomputes from the staged table.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom import SERIES
 from quoteloom.operators import folds as fo
 from quoteloom.operators import frames as fr
+from quoteloom.operators import logistic as lo
 from quoteloom.operators import models as mo
 from quoteloom.plans import jobs
 from quoteloom.session import stage
@@ -23,61 +26,64 @@ TAKER_FOLDS = dict(k=5, embargo=10)
 
 
 class LogisticFolds:
-    """A study frame cut into purged folds with per-fold standardisation and weights."""
+    """A study frame cut into folds, with a logistic model for each series and fold.
+
+    ``bounds`` says which rows each fold tests and which it must not train on.
+    """
 
-    def __init__(self, frame: DataFrame, features, k: int, embargo: int):
+    def __init__(self, frame: DataFrame, features, bounds: DataFrame, k: int):
         self.features = list(features)
         self.frame = frame
-        self.bounds = stage(fo.purged_kfold_bounds(frame, k, embargo), "fold_bounds")
+        self.bounds = stage(bounds, "fold_bounds")
         self.k = k
-        train = mo.training_rows(frame, self.bounds, [*self.features, "y"])
-        self.train = stage(train, "train_rows")
-        self.stats = stage(mo.feature_stats(self.train, self.features), "fold_stats")
-        self.weights = stage(mo.class_weights(self.train), "class_weights")
-        self._params = None
+        self.moments = stage(lo.fold_moments(frame, self.bounds, self.features), "fold_moments")
+        self._models = None
 
     @property
-    def params(self) -> DataFrame:
-        if self._params is None:
-            train_z = mo.standardize(self.train, self.stats, self.features)
-            self._params = mo.fit_balanced_logistic(train_z, self.weights, self.features)
-        return self._params
-
-    def test_scores(self) -> DataFrame:
-        """Every evaluated test row with its fold and out-of-fold probabilities."""
+    def models(self) -> DataFrame:
+        if self._models is None:
+            self._models = stage(lo.fit_logistic(self.frame, self.moments, self.features), "logistic_models")
+            unfinished = self._models.where("not converged").select(*lo.GROUP)
+            if not unfinished.isEmpty():
+                names = ["/".join(map(str, r)) for r in unfinished.limit(10).collect()]
+                warnings.warn(f"{unfinished.count()} logistic models did not converge, among them {', '.join(names)}")
+        return self._models
+
+    def test_scores(self, models: DataFrame | None = None) -> DataFrame:
+        """Every evaluated test row with its fold and out-of-fold probabilities, from saved models if given."""
         test = fo.test_rows(self.frame, self.bounds, self.k)
-        z = mo.standardize(test.select(*SERIES, "idx", "ts", "fold", *self.features), self.stats,
-                           self.features)
-        scored = mo.score_logistic(z, self.params, self.features)
-        return test.join(scored.select(*SERIES, "idx", "p_up", "p_flat", "p_down"),
-                         [*SERIES, "idx"])
+        return lo.score_logistic(test, self.models if models is None else models, self.features)
+
+
+def purged_logistic(frame: DataFrame, features, k: int, embargo: int) -> LogisticFolds:
+    return LogisticFolds(frame, features, fo.purged_kfold_bounds(frame, k, embargo), k)
 
 
 def logistic_folds(spark: SparkSession, root: str) -> LogisticFolds:
     frame = stage(jobs.logistic_frame(spark, root), "logistic_frame")
-    return LogisticFolds(frame, fr.LOGISTIC_FEATURES, **LOGISTIC_FOLDS)
+    return purged_logistic(frame, fr.LOGISTIC_FEATURES, **LOGISTIC_FOLDS)
 
 
 def baseline_folds(spark: SparkSession, root: str) -> LogisticFolds:
     frame = stage(jobs.baseline_frame(spark, root), "baseline_frame")
-    return LogisticFolds(frame, fr.BASELINE_FEATURES, **BASELINE_FOLDS)
+    return purged_logistic(frame, fr.BASELINE_FEATURES, **BASELINE_FOLDS)
 
 
 def fold_standardization_table(spark: SparkSession, root: str) -> DataFrame:
     """Training mean and population deviation of each logistic feature per series and fold."""
     lf = logistic_folds(spark, root)
-    return mo.stats_long(lf.stats, lf.features)
+    return lo.stats_long(lf.moments, lf.features)
 
 
 def balanced_class_weights_table(spark: SparkSession, root: str) -> DataFrame:
     """Balanced weight of each direction label per series and logistic fold."""
-    return logistic_folds(spark, root).weights
+    return lo.class_weights(logistic_folds(spark, root).moments)
 
 
 def fit_logistic_direction_table(spark: SparkSession, root: str) -> DataFrame:
     """Fitted logistic terms per series, fold and label."""
     lf = logistic_folds(spark, root)
-    return mo.logistic_terms(lf.params, lf.features)
+    return lo.logistic_terms(lf.models, lf.features)
 
 
 def out_of_fold_logistic_scores_table(spark: SparkSession, root: str) -> DataFrame:
@@ -89,30 +95,22 @@ def out_of_fold_logistic_scores_table(spark: SparkSession, root: str) -> DataFra
 # ------------------------------------------------------------------ boosted
 
 class BoostedFolds:
-    """A study frame cut into purged folds per series, with one pooled model per fold.
+    """A study frame cut on shared time edges, with one pooled model per fold.
 
-    Training rows are those that stay ``train`` under the cross-series roles,
-    so no pooled model trains on any series' embargoed test time.
+    The embargo is given in grid rows and applied as time on both sides of a test
+    period, so no model trains within it on any series. Scores keep their series,
+    so results are per series and fold.
     """
 
-    def __init__(self, frame: DataFrame, features, k: int = 5, embargo: int = 10,
+    def __init__(self, frame: DataFrame, features, k: int = 5, embargo: int = 10, step_ms: int = 200,
                  params: dict | None = None):
         self.frame = frame
         self.features = list(features)
-        self.k = k
-        self.bounds = stage(fo.purged_kfold_bounds(frame, k, embargo), "fold_bounds")
-        roles = fo.cross_series_roles(frame, self.bounds).filter(F.col("role") == "train")
-        train = frame.join(roles.select(*SERIES, "idx", "fold"), [*SERIES, "idx"])
-        self.train = stage(train, "boosted_train")
-        folds = sorted(r["fold"] for r in self.bounds.select("fold").distinct().collect())
-        self.models = mo.fit_boosted(self.train, self.features, folds, params)
-        missing = set(folds) - {fold for fold, _ in self.models}
-        if missing:  # their test rows could not be scored
-            raise ValueError(f"folds {sorted(missing)} have no training rows")
+        self.folds = fo.time_folds(frame, k, embargo * step_ms)
+        self.models = mo.fit_boosted(frame, self.features, self.folds, params)
 
     def test_scores(self) -> DataFrame:
-        test = fo.test_rows(self.frame, self.bounds, self.k)
-        return mo.score_boosted(test, self.models, self.features)
+        return mo.score_boosted(fo.with_time_fold(self.frame, self.folds), self.models, self.features)
 
     def summary(self) -> DataFrame:
         return mo.boosted_summary(self.models, self.features, self.frame.sparkSession)
@@ -136,6 +134,8 @@ def fit_boosted_direction_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def out_of_fold_boosted_scores_table(spark: SparkSession, root: str) -> DataFrame:
-    """Out-of-fold boosted probabilities of every evaluated taker-frame test row."""
-    scores = taker_boosted(spark, root).test_scores()
-    return scores.select(*SERIES, "ts", "fold", "p_up", "p_flat", "p_down")
+    """Out-of-fold boosted probabilities of every row of the taker and the maker frame."""
+    columns = [*SERIES, "ts", "fold", "p_up", "p_flat", "p_down"]
+    taker = taker_boosted(spark, root).test_scores().select(F.lit("taker").alias("mode"), *columns)
+    maker = maker_boosted(spark, root).test_scores().select(F.lit("maker").alias("mode"), *columns)
+    return taker.unionByName(maker)

@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 from quoteloom import SERIES
 from quoteloom.operators import evaluation as ev
 from quoteloom.operators import features as fe
+from quoteloom.operators import folds as fo
 from quoteloom.operators import frames as fr
+from quoteloom.operators import logistic as lo
+from quoteloom.plans import jobs
 from quoteloom.plans import models as pm
 from quoteloom.session import prepare, scratch_path, stage
 from quoteloom.sources import storage
@@ -53,6 +56,31 @@ def logistic_study_table(spark: SparkSession, root: str) -> DataFrame:
                             scratch_path(spark, "metrics"), "logistic")
 
 
+def walk_forward_study(frame: DataFrame, folder: str, k: int = 5, gap: int = 20,
+                       thresholds=ev.ROUND_TRIP_THRESHOLDS) -> DataFrame:
+    """Trade each block of a logistic study frame by a model fitted only on earlier rows.
+
+    The frame is cut into ``k`` blocks per series; a model's last training row is more
+    than ``gap`` rows before its block, so no label reaches into it. Models are saved
+    with their settings under ``folder``, and the scores come from the saved copies.
+    Returns round-trip metrics per series, block and threshold.
+    """
+    blocks = pm.LogisticFolds(frame, fr.LOGISTIC_FEATURES, fo.walk_forward_bounds(frame, k, gap), k)
+    path = f"{folder}/walk_forward_models"
+    lo.save_models(blocks.models, path, {"k": k, "gap": gap, "features": blocks.features})
+    scores = blocks.test_scores(lo.load_models(frame.sparkSession, path))
+    metrics = ev.fold_metrics(scores, ev.grid_cells(thr=thresholds), ev.threshold_position, ev.round_trip_cost_sql())
+    return metrics.join(blocks.bounds.select(*SERIES, "fold", "train_rows"), [*SERIES, "fold"]).select(
+        *SERIES, "fold", "thr", "train_rows", "test_rows", "hit", "trade_rate", "avg_gross_bps", "avg_net_bps",
+        "total_net_bps")
+
+
+def walk_forward_study_table(spark: SparkSession, root: str) -> DataFrame:
+    """The logistic model evaluated forward in time, per series, block and threshold."""
+    frame = stage(jobs.logistic_frame(spark, root), "logistic_frame")
+    return walk_forward_study(frame, scratch_path(spark, "walk_forward"))
+
+
 def taker_grid_from(boosted: pm.BoostedFolds, folder: str, resample: str = "200ms",
                     fwd_secs: int = 2) -> DataFrame:
     """Taker grid over confidence and edge from boosted scores, saved with its matrix."""
@@ -116,9 +144,9 @@ def research_run(spark: SparkSession, book_ticks: DataFrame, trade_ticks: DataFr
     exit_rows = round(fwd_secs * 1000 / step_ms)
     folds = pm.TAKER_FOLDS if step_ms == 200 else pm.TAKER_FOLDS | {"embargo": 20}
     maker_frame = stage(fr.maker_model_frame(stored_j, fwd_secs, exit_rows), "maker_frame")
-    taker = taker_grid_from(pm.BoostedFolds(taker_frame, fr.TAKER_FEATURES, **folds),
+    taker = taker_grid_from(pm.BoostedFolds(taker_frame, fr.TAKER_FEATURES, **folds, step_ms=step_ms),
                             metrics, resample, fwd_secs)
-    maker = maker_grid_from(pm.BoostedFolds(maker_frame, fr.MAKER_FEATURES, **folds),
+    maker = maker_grid_from(pm.BoostedFolds(maker_frame, fr.MAKER_FEATURES, **folds, step_ms=step_ms),
                             metrics, resample, fwd_secs)
     return taker.unionByName(maker, allowMissingColumns=True)
 
