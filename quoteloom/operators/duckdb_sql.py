@@ -206,7 +206,7 @@ tb AS (
   FROM tb {SERIES_WINDOW}
 )"""
 
-_FLOW_COLUMNS = ("hit_bid_notional, hit_ask_notional, hit_bid_notional_fwd1s, "
+FLOW_COLUMNS = ("hit_bid_notional, hit_ask_notional, hit_bid_notional_fwd1s, "
                  "hit_ask_notional_fwd1s, hit_bid_notional_fwd2s, hit_ask_notional_fwd2s, "
                  "hit_bid_notional_fwd5s, hit_ask_notional_fwd5s")
 
@@ -214,23 +214,29 @@ TRADE_BUCKETS = f"""WITH {TRADE_CTES}
 SELECT exchange, symbol, epoch_ms(tl) AS ts, hit_bid_notional, hit_ask_notional FROM tb"""
 
 FORWARD_TRADE_NOTIONAL = f"""WITH {TRADE_CTES}
-SELECT exchange, symbol, epoch_ms(tl) AS ts, {_FLOW_COLUMNS} FROM tf"""
+SELECT exchange, symbol, epoch_ms(tl) AS ts, {FLOW_COLUMNS} FROM tf"""
 
 _ZERO_FILLED = ", ".join(
     f"coalesce(q.{c}, 0.0) AS {c}" for c in
     ("bid", "ask", "bid_qty", "ask_qty", "mid", "spread_bps", "imb", "microprice"))
 
-QUOTE_TRADE_CTES = f"""{quote_feature_ctes()}, {TRADE_CTES}, qtf AS (
+
+def quote_trade_ctes(source: str = "book_ticks") -> str:
+    """CTE ``qtf``: quote and trade features of the quote ticks in ``source``."""
+    return f"""{quote_feature_ctes(200, 2, source)}, {TRADE_CTES}, qtf AS (
   SELECT q.exchange, q.symbol, q.tl, {_ZERO_FILLED},
          coalesce(q.ret_2s, 0.0) AS ret_2s, q.dir_2s, coalesce(q.ret_1s, 0.0) AS ret_1s, q.dir_1s,
          q.date,
-         {", ".join(f"coalesce(f.{c.strip()}, 0.0) AS {c.strip()}" for c in _FLOW_COLUMNS.split(","))}
+         {", ".join(f"coalesce(f.{c.strip()}, 0.0) AS {c.strip()}" for c in FLOW_COLUMNS.split(","))}
   FROM qf q LEFT JOIN tf f ON q.exchange = f.exchange AND q.symbol = f.symbol AND q.tl = f.tl
 )"""
 
+
+QUOTE_TRADE_CTES = quote_trade_ctes()
+
 QUOTE_TRADE_FEATURES = f"""WITH {QUOTE_TRADE_CTES}
 SELECT exchange, symbol, epoch_ms(tl) AS ts, bid, ask, bid_qty, ask_qty, mid, spread_bps, imb,
-       microprice, ret_2s, dir_2s, ret_1s, dir_1s, date, {_FLOW_COLUMNS} FROM qtf"""
+       microprice, ret_2s, dir_2s, ret_1s, dir_1s, date, {FLOW_COLUMNS} FROM qtf"""
 
 # ------------------------------------------------------------------ study frames
 

@@ -8,7 +8,7 @@ renumbered from 0 over the kept rows of each series, ready for fold cutting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom import SERIES
@@ -108,26 +108,30 @@ def taker_model_frame(features: DataFrame, fwd_secs: int = 2, ofi: bool = False)
 def maker_model_frame(joined: DataFrame, fwd_secs: int = 2, exit_rows: int = 10) -> DataFrame:
     """Maker study frame from zero-filled quote and trade features.
 
-    ``ofi`` is derived from size changes unless present. Rows with any NULL
-    are dropped (the zero-fill keeps tail rows, with return and label 0);
+    ``ofi`` is derived from size changes unless present, and 0 without sizes. The
+    forward fill sums are those of the label's horizon, else those of 1 s, else 0,
+    each side by itself. Rows with any NULL in the columns present are dropped (the zero-fill keeps tail rows, with return and label 0);
     then, on the kept rows, the exit spread is the capped spread
     ``exit_rows`` ahead, NULL on each series' last ``exit_rows`` rows.
     """
     d = _indexed(joined)
     stages = [_quote_lag_stage("spread_bps")]
     if "ofi" not in joined.columns:
-        stages += fe.order_flow_stages()
+        stages += fe.order_flow_stages(sizes={"bid_qty", "ask_qty"} <= set(joined.columns))
     d = series_windows(d, stages, back=10)
     d = d.withColumns({
         "micro_edge_bps": m.micro_edge_bps("microprice", "mid"),
         "spread_bps": m.clip_signed("spread_bps", SPREAD_CAP_BPS),
     })
     d = _drop_incomplete(d, [c for c in d.columns if c not in ("idx", "n")])
-    fwd = f"{fwd_secs}s"
+
+    def fill(side: str) -> Column:
+        names = [f"hit_{side}_notional_fwd{secs}s" for secs in (fwd_secs, 1)]
+        return next((F.col(c) for c in names if c in joined.columns), F.lit(0.0))
     d = d.select(*SERIES, "ts", *MAKER_FEATURES, F.col(f"dir_{fwd_secs}s").alias("y"),
                  F.col(f"ret_{fwd_secs}s").alias("ret"),
-                 F.col(f"hit_bid_notional_fwd{fwd}").alias("bid_fwd"),
-                 F.col(f"hit_ask_notional_fwd{fwd}").alias("ask_fwd"))
+                 fill("bid").alias("bid_fwd"),
+                 fill("ask").alias("ask_fwd"))
     d = _reindex(d)
 
     def exit_lead(w: Window):

@@ -8,7 +8,10 @@ threshold-by-edge matrices behind the heatmaps.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quoteloom import SERIES
@@ -56,6 +59,33 @@ def logistic_study_table(spark: SparkSession, root: str) -> DataFrame:
                             scratch_path(spark, "metrics"), "logistic")
 
 
+def depth_study_frame(depth: DataFrame, folder: str, date: str | None = None) -> DataFrame:
+    """The depth baseline over the newest storage date, one named date or all (``'*'``).
+
+    Only the chosen rows are seen, by carried prices and lags too. Returns every study
+    row with its test fold and out-of-fold probabilities, NULL where the fold has no
+    training rows, and saves the study's metrics per series under ``folder``.
+    """
+    k, embargo = pm.BASELINE_FOLDS["k"], pm.BASELINE_FOLDS["embargo"]
+    chosen = storage.select_dates(depth, date)
+    frame = stage(fr.baseline_model_frame(fe.depth_features(chosen, keep_index=True)), "baseline_frame")
+    study = pm.purged_logistic(frame, fr.BASELINE_FEATURES, k, embargo)
+    scores = stage(study.test_scores(), "baseline_scores")
+    round_trip_study(scores, ev.BASELINE_THRESHOLDS, folder, "baseline")
+    counts = fo.series_counts(frame)
+    rows = frame.join(counts, list(SERIES)).withColumn("fold", fo.test_fold_of(F.col("idx"), F.col("n"), k)).drop("n")
+    return rows.join(scores.select(*SERIES, "idx", "p_up", "p_flat", "p_down"), [*SERIES, "idx"], "left").select(
+        *frame.columns, "fold", "p_up", "p_flat", "p_down")
+
+
+def depth_study_frame_by_date_table(spark: SparkSession, root: str, dates=("newest", "2033-05-07", "*")) -> DataFrame:
+    """The depth baseline's rows and probabilities for several date choices."""
+    depth = read_table(prepare(spark), root, "depth_levels")
+    parts = [depth_study_frame(depth, scratch_path(spark, "metrics"), None if d == "newest" else d)
+             .select(F.lit(d).alias("date_choice"), "*") for d in dates]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def walk_forward_study(frame: DataFrame, folder: str, k: int = 5, gap: int = 20,
                        thresholds=ev.ROUND_TRIP_THRESHOLDS) -> DataFrame:
     """Trade each block of a logistic study frame by a model fitted only on earlier rows.

@@ -7,7 +7,7 @@ the two.
 
 from __future__ import annotations
 
-from quoteloom.operators.duckdb_sql import QUOTE_FEATURE_SELECT, quote_feature_ctes
+from quoteloom.operators.duckdb_sql import FLOW_COLUMNS, QUOTE_FEATURE_SELECT, quote_feature_ctes, quote_trade_ctes
 
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _INTEGER_TYPES = "('UBIGINT', 'BIGINT')"
@@ -196,3 +196,13 @@ BOOK_TICKS_AS_LANDED = "SELECT * FROM book_ticks"
 DEPTH_LEVELS_AS_LANDED = "SELECT * FROM depth_levels"
 TRADE_TICK_SCAN = """
 SELECT exchange, symbol, date, hour, ts_trade_ms, is_buyer_maker, notional_usdt FROM trade_ticks"""
+
+# ------------------------------------------------------------------ grids of selected quotes
+
+NEWEST_DATE_FEATURES = f"""WITH newest AS ({NEWEST_DATE_ROWS}), {quote_trade_ctes('newest')}
+SELECT exchange, symbol, epoch_ms(tl) AS ts, bid, ask, bid_qty, ask_qty, mid, spread_bps, imb,
+       microprice, ret_2s, dir_2s, ret_1s, dir_1s, date, {FLOW_COLUMNS} FROM qtf"""
+
+QUOTE_GRID_OF_FEED = f"""WITH landed AS ({INGEST_QUOTE_FEED}), {quote_feature_ctes(200, 2, 'landed')}
+SELECT exchange, symbol, epoch_ms(tl) AS ts, bid, ask, bid_qty, ask_qty, mid, spread_bps, imb,
+       microprice, date FROM qf"""

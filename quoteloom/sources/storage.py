@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quoteloom import SERIES
 from quoteloom.functions.measures import utc_date_text, utc_hour_text
+from quoteloom.session import stage
 
 TICK_PARTITIONS = ("exchange", "symbol", "date", "hour")
 FEATURE_PARTITIONS = ("resample", "exchange", "symbol", "date")
@@ -32,6 +33,12 @@ def file_by_own_time(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumns({"date": utc_date_text(time_col), "hour": utc_hour_text(time_col)})
 
 
+def grouped_by_folder(df: DataFrame) -> DataFrame:
+    """``df`` dealt so that each ``exchange/symbol/date/hour`` folder is written by few tasks."""
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_FOLDER))
+    return df.repartition(*[F.col(c) for c in TICK_PARTITIONS], spread)
+
+
 def write_ticks(df: DataFrame, path: str, time_col: str | None = None,
                 mode: str = "append") -> None:
     """Append ticks as Parquet under ``exchange/symbol/date/hour`` folders.
@@ -41,9 +48,7 @@ def write_ticks(df: DataFrame, path: str, time_col: str | None = None,
     """
     if time_col:
         df = file_by_own_time(df, time_col)
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_FOLDER))
-    (df.repartition(*[F.col(c) for c in TICK_PARTITIONS], spread)
-       .write.mode(mode).partitionBy(*TICK_PARTITIONS).parquet(path))
+    grouped_by_folder(df).write.mode(mode).partitionBy(*TICK_PARTITIONS).parquet(path)
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -148,7 +153,7 @@ def select_dates(df: DataFrame, date: str | None = None) -> DataFrame:
     else:
         newest = (df.select(*SERIES, "date").filter(F.col("date").rlike(DATE_PATTERN))
                   .groupBy(*SERIES).agg(F.max("date").alias("date")))
-        out = df.join(F.broadcast(newest), [*SERIES, "date"], "left_semi").select(*df.columns)
+        out = df.join(newest, [*SERIES, "date"], "left_semi").select(*df.columns)
     if out.limit(1).count() == 0:
         raise ValueError(f"no rows for date selection {date or 'newest'}")
     return out
@@ -206,17 +211,14 @@ def read_metrics(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(conf).globStatus(path)
-    return [str(f.getPath().toString()) for f in (found or [])]
-
-
-def _partition_values(path: str, names: Sequence[str]) -> tuple[str, ...]:
-    parts = dict(seg.split("=", 1) for seg in path.split("/") if "=" in seg)
-    return tuple(parts.get(n) for n in names)
+def _read_if_any(reader: DataFrameReader, pattern: str) -> DataFrame | None:
+    """The Parquet files that ``pattern`` names, or None if there are none."""
+    try:
+        return reader.parquet(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def scan_quote_layouts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -230,27 +232,18 @@ def scan_quote_layouts(spark: SparkSession, root: str, schema: StructType) -> Da
     """
     root = root.rstrip("/")
     keys = ("exchange", "symbol", "date")
-    hourly_glob = f"{root}/exchange=*/symbol=*/date=*/hour=*/tob_*.parquet"
-    flat_glob = f"{root}/exchange=*/symbol=*/date=*/tob.parquet"
-    hourly_files, flat_files = _glob(spark, hourly_glob), _glob(spark, flat_glob)
-    reader = spark.read.option("basePath", root)
-    parts = []
-    if hourly_files:
-        parts.append(reader.schema(with_text_partitions(schema, (*keys, "hour")))
-                     .parquet(hourly_glob))
-    if flat_files:
-        flat = reader.schema(with_text_partitions(schema, keys)).parquet(flat_glob)
-        covered = sorted({_partition_values(f, keys) for f in hourly_files})
-        if covered:
-            hidden = spark.createDataFrame(covered, "exchange string, symbol string, date string")
-            flat = flat.join(F.broadcast(hidden), list(keys), "left_anti")
-        parts.append(flat)
-    if not parts:
+    folders = f"{root}/exchange=*/symbol=*/date=*"
+
+    def reader(partitions: Sequence[str]) -> DataFrameReader:
+        return spark.read.option("basePath", root).schema(with_text_partitions(schema, partitions))
+    hourly = _read_if_any(reader((*keys, "hour")), f"{folders}/hour=*/tob_*.parquet")
+    flat = _read_if_any(reader(keys), f"{folders}/tob.parquet")
+    if hourly is None and flat is None:
         raise FileNotFoundError(f"no quote shards under {root}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if hourly is None or flat is None:
+        return flat if hourly is None else hourly
+    # folder names alone tell which dates have hourly shards, so no data column is read for them
+    return hourly.unionByName(flat.join(hourly.select(*keys).distinct(), list(keys), "left_anti"))
 
 
 def changed_partitions(new: DataFrame, old: DataFrame,
@@ -265,18 +258,35 @@ def changed_partitions(new: DataFrame, old: DataFrame,
     return [tuple(r) for r in diff.select(*keys).distinct().collect()]
 
 
-def rebuild_changed_dates(spark: SparkSession, features: DataFrame, store: str,
-                          resample: str) -> list[tuple]:
-    """Rewrite only the stored (series, date) partitions whose rows differ from ``features``.
+def rewrite_changed(spark: SparkSession, features: DataFrame, dates: DataFrame, store: str,
+                    resample: str) -> list[tuple]:
+    """Of the (series, date) partitions in ``dates``, rewrite those whose stored rows differ from ``features``.
 
-    ``features`` is a full rebuild; partitions whose rows are unchanged keep
-    their files. Returns the rewritten partitions.
+    All other partitions keep their files. Returns the rewritten partitions.
     """
+    keys = [*SERIES, "date"]
     schema = StructType([features.schema[c] for c in features.columns])
     old = read_features(spark, store, schema, resample).select(*features.columns)
-    changed = changed_partitions(features, old)
+    new = stage(features.join(dates, keys, "left_semi").select(*features.columns), "rebuilt_features", cache=False)
+    changed = changed_partitions(new, old.join(dates, keys, "left_semi"))
     if changed:
-        keys = spark.createDataFrame(changed, "exchange string, symbol string, date string")
-        write_features(features.join(F.broadcast(keys), [*SERIES, "date"], "left_semi"), store,
-                       resample)
+        rewritten = spark.createDataFrame(changed, "exchange string, symbol string, date string")
+        write_features(new.join(rewritten, keys, "left_semi"), store, resample)
     return changed
+
+
+def merge_features(df: DataFrame, path: str, resample: str) -> None:
+    """Store grid features, keeping stored rows of the same partitions that ``df`` does not replace.
+
+    A run over one storage date can also give a few rows of the UTC date before,
+    whose other rows must stay.
+    """
+    spark, keys = df.sparkSession, [*SERIES, "date"]
+    df = stage(df, "new_features", cache=False)
+    path_object = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if path_object.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path_object):
+        stored = read_features(spark, path, df.schema, resample).select(*df.columns)
+        kept = (stored.join(df.select(*keys).distinct(), keys, "left_semi")
+                .join(df.select(*SERIES, "ts"), [*SERIES, "ts"], "left_anti").select(*df.columns))
+        df = stage(df.unionByName(kept), "merged_features", cache=False)  # read before its folders are replaced
+    write_features(df, path, resample)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from quoteloom.operators import duckdb_sql as op_sql
-from quoteloom.plans import jobs
+from quoteloom.plans import jobs, updates
 from quoteloom.sources import duckdb_sql as src_sql
 
 from compare import assert_same_rows, duckdb_frame
@@ -33,6 +33,7 @@ CASES = {
     "trade_buckets": (jobs.trade_buckets_table, op_sql.TRADE_BUCKETS),
     "forward_trade_notional": (jobs.forward_trade_notional_table, op_sql.FORWARD_TRADE_NOTIONAL),
     "quote_trade_features": (jobs.quote_trade_features_table, op_sql.QUOTE_TRADE_FEATURES),
+    "newest_date_features": (updates.newest_date_features_table, src_sql.NEWEST_DATE_FEATURES),
     "taker_model_frame": (jobs.taker_model_frame_table, op_sql.TAKER_MODEL_FRAME),
     "logistic_model_frame": (jobs.logistic_model_frame_table, op_sql.LOGISTIC_MODEL_FRAME),
     "maker_model_frame": (jobs.maker_model_frame_table, op_sql.MAKER_MODEL_FRAME),
