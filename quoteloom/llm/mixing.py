@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quoteloom.llm.text_arrays import Texts, Words, mix64, slices
 from quoteloom.session import stage
@@ -25,6 +26,8 @@ from quoteloom.session import stage
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 CHUNK_ROWS = 5_000
+#: Shards whose slots are drawn at random together; longer rows of shards are first split by rounded means.
+SPAN_SHARDS = 1024
 
 
 def word_count(text: str) -> Column:
@@ -73,18 +76,19 @@ def plan_sources(sizes: dict[str | None, int], weights: tuple[float, ...], most_
 def shard_draw(slots: np.ndarray, shard: int, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots of one shard each source gets, and how many it has in earlier shards.
 
-    All slots are halved again and again. Each half draws its share without
-    replacement, seeded by its place, so any shard's draw follows from the totals
-    alone and the draws of all shards add up to them.
+    All slots are halved again and again. Down to ``SPAN_SHARDS`` shards a half gets
+    its rounded share, so every stretch of the output is close to the targets; within
+    them it draws its share without replacement, seeded by its place. So any shard's
+    draw follows from the totals alone and the draws of all shards add up to them.
     """
     left, before = slots.copy(), np.zeros_like(slots)
     low, high = 0, max(1, -(-int(slots.sum()) // shard_slots))
     while high - low > 1:
         middle = (low + high) // 2
         n, total = (middle - low) * shard_slots, int(left.sum())
-        if total < 500_000_000:
+        if high - low <= SPAN_SHARDS:
             half = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(left, n, method="marginals")
-        else:  # beyond the generator's range a draw differs from the mean by less than a slot in 10,000
+        else:
             exact = left * (n / total)
             half = np.floor(exact).astype(np.int64)
             half[np.argsort(half - exact)[:n - int(half.sum())]] += 1
@@ -180,18 +184,29 @@ def words_taken(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     """
     placed, sources = place_documents(docs.select("doc_id", "text", "source"), weights, most_repeats, block_words, seed)
     placed = stage(placed.drop("text", "source"), "placed-documents", cache=False)
-    times = draw_slots(docs, sources, shard_slots, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    times = (draw_slots(docs, sources, shard_slots, seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+             .hint("merge"))  # grows with the corpus, which Spark cannot tell from the number of shards
     parts = blocks_of(placed, block_words)
     words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
              - F.greatest("start", F.col("block") * block_words))
     taken = (parts.join(times, ["source_no", "block"]).groupBy("source_no", "start")
-             .agg(F.sum(words * F.col("times")).alias("taken")))
+             .agg(F.sum(words * F.col("times")).alias("taken")).hint("merge"))
     # only rows with words advance the stream, so their start names them
     return (placed.withColumn("key", F.when(F.col("size") > 0, F.col("start")))
             .join(taken.withColumnRenamed("start", "key"), ["source_no", "key"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, ``source`` and all columns but ``text`` as ``row``, whatever their names."""
+    return docs.select("doc_id", "text", "source", F.struct(*(f"`{c}`" for c in docs.columns if c != "text")).alias("row"))
+
+
+def unpacked(mixed: DataFrame, names: list[str], *added: str) -> DataFrame:
+    """The columns ``names`` of ``row`` and ``text``, then those ``added``."""
+    return mixed.select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in names), *added)
+
+
 def block_edges(texts: Texts, words: Words, i: int, start: int, block_words: int) -> tuple[int, list[int]]:
     """The first block of row ``i``, which has words, and the bounds of its parts in this block and the next ones.
 
@@ -208,11 +223,10 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_
     """The mixed corpus: for every slot, the parts of documents in its block.
 
     Rows have the columns of ``docs`` (``doc_id``, ``text``, ``source`` and any
-    others) with ``text`` cut to the part in the block, then ``shard`` and ``slot``.
+    others) with ``text`` cut to the part in the block, then ``shard`` and ``slot``,
+    which replace columns of these names.
     """
-    names = docs.columns
-    placed, sources = place_documents(docs, weights, most_repeats, block_words, seed)
-    others = [f for f in placed.select(*names).schema.fields if f.name != "text"]
+    placed, sources = place_documents(packed(docs), weights, most_repeats, block_words, seed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,16 +244,14 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_
                     cut += [data[x:y].decode() for x, y in zip(edges, edges[1:])]
                 at = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[f.name].take(at) for f in others), pa.array(cut, pa.string()),
-                     part["source_no"].take(at), pa.array(block, pa.int64())],
-                    [*(f.name for f in others), "text", "mix_source", "mix_block"])
+                    [part["row"].take(at), pa.array(cut, pa.string()), part["source_no"].take(at), pa.array(block, pa.int64())],
+                    ["row", "text", "source_no", "block"])
 
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others]
-                       + ["text string", "mix_source long", "mix_block long"])
-    parts = placed.select(*(f.name for f in others), "text", "source_no", "start").mapInArrow(run, schema)
-    slots = draw_slots(docs, sources, shard_slots, seed)
-    return (parts.join(slots, (parts.mix_source == slots.source_no) & (parts.mix_block == slots.block))
-            .select(*names, "shard", "slot"))
+    parts = placed.select("row", "text", "source_no", "start").mapInArrow(
+        run, StructType([placed.schema["row"], *StructType.fromDDL("text string, source_no long, block long")]))
+    slots = draw_slots(docs, sources, shard_slots, seed).hint("merge")  # as many rows as the output
+    names = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return unpacked(parts.join(slots, ["source_no", "block"]), names, "shard", "slot")
 
 
 def mix_whole_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3,
@@ -251,13 +263,12 @@ def mix_whole_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
     out; what it takes of a document is then one row for each run of neighbouring
     blocks, so no row joins words that are apart in the document.
     """
-    names = docs.columns
-    placed, sources = place_documents(docs, weights, most_repeats, block_words, seed)
-    taken = (blocks_of(placed, block_words).join(draw_slots(docs, sources, shard_slots, seed), ["source_no", "block"])
+    placed, sources = place_documents(packed(docs), weights, most_repeats, block_words, seed)
+    slots = draw_slots(docs, sources, shard_slots, seed).hint("merge")  # as many rows as the output
+    taken = (blocks_of(placed, block_words).join(slots, ["source_no", "block"])
              .groupBy("source_no", "start").agg(F.array_sort(F.collect_list(F.struct("pass", "block"))).alias("mix_taken")))
     # only rows with words advance the stream, so their start names them
-    rows = placed.where("size > 0").join(taken, ["source_no", "start"])
-    others = [f for f in placed.select(*names).schema.fields if f.name != "text"]
+    rows = placed.where("size > 0").join(taken.hint("merge"), ["source_no", "start"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,10 +291,9 @@ def mix_whole_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
                         before = take["pass"], at
                 at = pa.array(row, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[f.name].take(at) for f in others),
-                     pa.array([data[x:y].decode() for x, y in zip(begins, ends)], pa.string())],
-                    [*(f.name for f in others), "text"])
+                    [part["row"].take(at), pa.array([data[x:y].decode() for x, y in zip(begins, ends)], pa.string())],
+                    ["row", "text"])
 
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["text string"])
-    return (rows.select(*(f.name for f in others), "text", F.col("start").alias("mix_start"), "mix_taken")
-            .mapInArrow(run, schema).select(*names))
+    mixed = rows.select("row", "text", F.col("start").alias("mix_start"), "mix_taken").mapInArrow(
+        run, StructType([placed.schema["row"], *StructType.fromDDL("text string")]))
+    return unpacked(mixed, docs.columns)

@@ -7,7 +7,8 @@ total cost, then of least number.
 
 Each task collects the distinct pre-tokens of a slice of texts, inserts those it
 has not met before in a trie and computes the forward scores level by level:
-one score per trie node, so words with a common beginning share the work. A
+one score per trie node, so words with a common beginning share the work. Long
+unbroken runs share nothing and are scored one by one, in blocks of positions. A
 text's count is the sum over its pre-tokens' terminal counts. No rows are
 shuffled.
 """
@@ -24,7 +25,11 @@ from pyspark.sql import DataFrame
 from quoteloom.llm.text_arrays import Memo, Texts, distinct, pieces, range_hashes, slices
 
 #: A score holds the cost above these bits and the number of pieces within them, so one sum adds both.
-COUNT_BITS = 24
+COUNT_BITS = 32
+#: Bytes from which a pre-token is scored by itself, and the positions it is scored in at once.
+LONG_BYTES = 256
+BLOCK_BYTES = 1 << 18
+_FILTER_BITS = 22
 
 
 class UnigramModel:
@@ -39,6 +44,9 @@ class UnigramModel:
         order = np.argsort(hashes)
         self.hashes, self.scores = hashes[order], ((cost << COUNT_BITS) + 1)[order]
         self.longest = max(map(len, vocabulary))
+        #: Whether any piece's hash ends in these bits; rules out most byte ranges at once.
+        self.hints = np.zeros(1 << _FILTER_BITS, bool)
+        self.hints[hashes & np.uint64((1 << _FILTER_BITS) - 1)] = True
         self.memo = Memo()  # shared by the tasks that one worker runs in turn
 
     @classmethod
@@ -57,7 +65,10 @@ class UnigramModel:
     def counts(self, data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Number of pieces of each of the distinct byte ranges, by one pass down their trie."""
         out = np.zeros(len(starts), np.int64)
-        words = np.flatnonzero(ends > starts)
+        long = ends - starts >= LONG_BYTES
+        for i in np.flatnonzero(long):
+            out[i] = self.long_count(prefix, int(starts[i]), int(ends[i]))
+        words = np.flatnonzero((ends > starts) & ~long)
         node = np.zeros(len(words), np.int64)  # the trie node that each word has reached
         parents, scores = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
         depth = 0
@@ -84,6 +95,27 @@ class UnigramModel:
             last = node
         return out
 
+    def long_count(self, prefix: np.ndarray, start: int, end: int) -> int:
+        """Number of pieces of one long byte range."""
+        best, unknown = [0], 1 << 200  # scores of the positions up to the current one
+        for low in range(start, end, BLOCK_BYTES):
+            high = min(low + BLOCK_BYTES, end)
+            found = []
+            for length in range(1, self.longest + 1):
+                at = np.arange(max(low + 1, start + length), high + 1)
+                hashes = range_hashes(prefix, at - length, at)
+                maybe = np.flatnonzero(self.hints[hashes & np.uint64((1 << _FILTER_BITS) - 1)])
+                known, scores = self.piece_scores(hashes[maybe])
+                found.append((at[maybe[known]], np.full(len(known), length), scores))
+            at, lengths, scores = (np.concatenate(column) for column in zip(*found))
+            order = np.argsort(at, kind="stable")
+            base = low + 1 - len(best)
+            best += [unknown] * (high - low)
+            for i, length, score in zip((at - base)[order].tolist(), lengths[order].tolist(), scores[order].tolist()):
+                best[i] = min(best[i], best[i - length] + score)
+            best = best[-self.longest:]
+        return best[-1] & ((1 << COUNT_BITS) - 1)
+
 
 def count_tokens(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` (long) of every row of ``docs`` (``doc_id``, ``text``; others are ignored).

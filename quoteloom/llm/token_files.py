@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -102,11 +102,23 @@ class WaveletMatrix:
         """Every position of an id, ascending, found by walking the planes upwards."""
         at = np.arange(*self._range_of(token, 0, self.n))
         for level in reversed(range(len(self.planes))):
-            ones = np.unpackbits(self.planes[level], count=self.n).astype(bool)
             one = token >> (len(self.planes) - 1 - level) & 1
-            at = np.flatnonzero(ones)[at - self.zeros[level]] if one else np.flatnonzero(~ones)[at]
+            at = self._select(level, one, at - self.zeros[level] if one else at)
         return at
 
+    def _select(self, level: int, bit: int, number: np.ndarray) -> np.ndarray:
+        """Positions of the given 0 or 1 bits of a plane, numbered from 0; reads only the blocks that hold them."""
+        before, step = self.ranks[level].astype(np.int64), RANK_STEP // 8
+        if not bit:
+            before = np.arange(len(before)) * RANK_STEP - before
+        block = np.searchsorted(before, number, side="right") - 1
+        out = np.empty(len(number), np.int64)
+        for b in np.unique(block):
+            bits = np.flatnonzero(np.unpackbits(self.planes[level][b * step:(b + 1) * step]) == bit)
+            mine = block == b
+            out[mine] = b * RANK_STEP + bits[number[mine] - before[b]]
+        return out
+
     def ids(self) -> np.ndarray:
         """All ids in order."""
         kind = np.uint16 if len(self.planes) <= 16 else np.uint32
@@ -147,9 +159,10 @@ class PieceEncoder:
                 self.widths[i] = len(piece.encode()) if i in added else len(piece)
         self.memo.clear()
         self.flat, self.used = np.zeros(1 << 20, np.uint32), 0
+        self.cuts = np.zeros(1, np.int64)
 
     def _learn(self, keys: np.ndarray, words: list[bytes], alone: np.ndarray) -> np.ndarray:
-        """Encode new pre-tokens; a value holds where the ids start and, in the low 24 bits, their number.
+        """Encode new pre-tokens; a value is a pre-token's place in ``cuts``, the bounds of their ids.
 
         Those not to be encoded ``alone`` are joined to lines, which saves most of the library's cost per call.
         """
@@ -165,9 +178,9 @@ class PieceEncoder:
         ends = np.searchsorted(bounds, word_ends)
         if len(bounds) <= ends[-1] or (bounds[ends] != word_ends).any():
             raise ValueError("the tokenizer does not split texts before white space")
-        sizes = np.diff(ends, prepend=-1)
         values = np.empty(len(keys), np.int64)
-        values[order] = (self.used + ends + 1 - sizes << 24) + sizes
+        values[order] = len(self.cuts) - 1 + np.arange(len(order))
+        self.cuts = np.concatenate([self.cuts, self.used + ends + 1])
         if self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat[:self.used], np.zeros(self.used + len(ids), np.uint32)])
         self.flat[self.used:self.used + len(ids)] = ids
@@ -198,14 +211,15 @@ class PieceEncoder:
                 alone |= np.repeat(whole, np.diff(rows))[new]
             values[~known] = self._learn(keys[~known], [data[a:b] for a, b in zip(starts[new], ends[new])], alone)
         values = values[which]
-        sizes = values & 0xFFFFFF
+        begins = self.cuts[values]
+        sizes = self.cuts[values + 1] - begins
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        return self.flat[np.arange(offsets[-1]) + np.repeat((values >> 24) - offsets[:-1], sizes)], offsets[rows]
+        return self.flat[np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], sizes)], offsets[rows]
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int,
-                      shard_ids: int = 1 << 20) -> None:
-    """Write the ids of every row of ``docs`` (``doc_id``, ``text``) to ``path``, ascending by ``doc_id``.
+                      shard_ids: int = 1 << 20, order: Column | None = None) -> None:
+    """Write the ids of every row of ``docs`` (``doc_id``, ``text``) to ``path``, ascending by ``order`` (``doc_id``).
 
     ``tokenizer_json``: the text of a byte-level BPE tokenizer file. Each
     document's ids are followed by ``end_id``. NULL texts are empty; a NULL
@@ -247,8 +261,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
             yield finished()
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
-     .repartitionByRange(n, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    (docs.select("doc_id", "text", (F.col("doc_id") if order is None else order).alias("place"), F.xxhash64("text").alias("tie"))
+     .repartitionByRange(n, "place", "tie").sortWithinPartitions("place", "tie")
      .select("doc_id", "text").mapInArrow(run, SHARD_SCHEMA)
      .write.option("compression", "zstd").parquet(path))
 
@@ -284,8 +298,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("base") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def store_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = 2) -> DataFrame:
+def store_tokens(docs: DataFrame, tokenizer_json: str, end_id: int = 2, order: Column | None = None) -> DataFrame:
     """Write ``docs`` as token files in a fresh shared folder and list what the files hold."""
     path = scratch_path(docs.sparkSession, "token-files")
-    write_token_files(docs, tokenizer_json, path, end_id)
+    write_token_files(docs, tokenizer_json, path, end_id, order=order)
     return read_token_files(docs.sparkSession, path)

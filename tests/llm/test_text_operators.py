@@ -340,7 +340,8 @@ def test_token_counts_by_brute_force(spark, vocabulary_file):
                             for s in range(max(0, end - 128), end) if word[s:end] in ranks))
         return best[-1][1]
 
-    texts = [t for t in ODD_TEXTS if t is None or len(t) < 1000] + ["the  quick brown\n\nfox's tale", " lead"]
+    rng = random.Random(31)
+    texts = ODD_TEXTS + ["the  quick brown\n\nfox's tale", " lead", " " + "".join(words(rng, 900)), "日本語" * 120]
     got = {r.doc_id: r.n_tokens
            for r in token_counts.count_tokens(documents(spark, list(enumerate(texts))), vocabulary_file).collect()}
     for i, text in enumerate(texts):
@@ -388,11 +389,45 @@ def test_mixed_documents_stay_whole(spark):
     assert all(whole[i] == taken[i] // len(t.split()) for i, t in texts.items()) and whole[0] >= 2
 
 
+def test_a_mix_keeps_columns_of_any_name(spark):
+    names = ["doc_id", "size", "name", "text", "source", "row", "start", "chunk", "block", "mix.taken"]
+    docs = spark.createDataFrame([(i, 7, "mine", "a b c d", "s", None, "x", 5, 6, 8) for i in range(4)],
+                                 "doc_id long, size int, name string, text string, source string, row string, start string, "
+                                 "chunk int, block int, `mix.taken` int")
+    for mixed in (mixing.mix_documents(docs), mixing.mix_whole_documents(docs)):
+        assert mixed.columns[:10] == names
+        assert {tuple(r)[1:10] for r in mixed.collect()} == {(7, "mine", "a b c d", "s", None, "x", 5, 6, 8)}
+
+
+def test_the_pipeline_drops_what_each_stage_rejects(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark", "labels")}
+    texts = {r.doc_id: r.text or "" for r in tables["documents"].collect()}
+    stored = corpus_pipeline.run(spark, folder).collect()
+    ids = {r.doc_id for r in stored}
+    assert len(texts) / 4 < len(ids) < len(texts) and ids <= set(texts)
+    assert sorted(r.start for r in stored) == np.cumsum([0, *(r.n_tokens for r in sorted(stored, key=lambda r: r.start))])[:-1].tolist()
+    copies = collections.Counter(texts[i] for i in ids)
+    assert max(copies.values()) == 1
+    assert not [i for i in ids for item in tables["benchmark"].collect() if item.text in texts[i]]
+    toxic = {r.doc_id for r in tables["labels"].where("toxic = 1").collect()}
+    assert len(toxic & ids) <= len(toxic & set(texts)) / 4
+    # the order is not that of the documents' ids, so repeats stand apart
+    in_order = [r.doc_id for r in sorted(stored, key=lambda r: r.start)]
+    assert in_order != sorted(in_order)
+
+
 def test_shard_draws_add_up():
     slots = np.array([1000, 37, 0, 512])
     draws = [mixing.shard_draw(slots, i, 100, 4) for i in range(16)]
     assert (sum(counts for counts, _ in draws) == slots).all()
     assert all((before == sum((c for c, _ in draws[:i]), np.zeros(4, int))).all() for i, (_, before) in enumerate(draws))
+    # beyond a span of shards every stretch is close to the targets
+    slots = np.array([30_000, 900, 11])
+    before = np.array([mixing.shard_draw(slots, i, 10, 4)[1] for i in range(3092)])
+    counts = np.diff(np.vstack([before, slots]), axis=0)
+    assert (counts >= 0).all() and (counts[:-1].sum(axis=1) == 10).all()
+    assert np.abs(before[1546] - slots / 2).max() <= 5
     for n in (1, 2, 5, 1000):
         assert sorted(mixing.permuted(np.arange(n), n, np.full(n, 9, np.uint64))) == list(range(n))
 
