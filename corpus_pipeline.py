@@ -46,9 +46,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mixed texts as token files and list what they hold."""
+    """Write the mixed texts as token files and list what they hold.
+
+    They are written in random order, so that every stretch of the files holds the
+    sources in the mix's proportions and repeats of a document stand apart.
+    """
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
-        return token_files.store_tokens(docs, f.read())
+        return token_files.store_tokens(docs, f.read(), order=F.rand(seed=17))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
