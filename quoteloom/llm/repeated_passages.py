@@ -8,8 +8,11 @@ and each is sorted once. The text around them, a segment, is stored once however
 many documents hold it.
 
 A line that stands in many documents, each time with other text around it, gives
-one anchor more segments than a task can sort. Their starts are then filed by a
-hash of their whole passage instead, and two places of each passage are sorted.
+one anchor more segments than a task can sort. Their starts are then taken in
+groups at equal distances from the anchor. Segments that agree on all bytes of a
+group repeat it as a whole; those that agree only on the bytes which all passages of
+the group share are compared again in halves; the others cannot repeat. Two places
+of each repeated group are sorted.
 
 A task sorts the starts of its segments in two stages. Suffixes smaller than
 their successors are sorted directly; the rest follow by scanning the buckets of
@@ -20,11 +23,12 @@ already in place. Neighbours with a common prefix of ``length`` bytes are repeat
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.text_arrays import Texts, range_hashes, slices
@@ -195,51 +199,94 @@ def texts_of(docs: DataFrame, segments: DataFrame) -> DataFrame:
             .select("text", "text_hash", "segments"))
 
 
-def passage_hashes(docs: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """``segments`` with one row for each start: ``i``, its number, and ``passage``, the hash of its ``length`` bytes."""
+def anchored_regions(docs: DataFrame, segments: DataFrame, length: int) -> DataFrame:
+    """The starts of ``segments`` grouped by the first place of the anchor that their passages hold.
+
+    Adds ``first``, the number of a region's first start, ``anchor_at``, the anchor's
+    distance from it, ``starts``, how many there are, and ``bytes``, what they cover.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
         for batch in batches:
             for part in slices(batch):
-                texts, found = Texts.of(part["text"]), part["segments"].flatten()
-                row = np.repeat(np.arange(len(part)), pc.list_value_length(part["segments"]).to_numpy())
-                columns = {k: pc.struct_field(found, k) for k in ("anchor", "content", "n", "copies", "begin")}
-                begin, n = columns["begin"].to_numpy(), columns["n"].to_numpy()
-                ends = np.cumsum(n)
-                at = np.arange(n.sum()) + np.repeat(texts.offsets[row] + begin - ends + n, n)
-                hashes = range_hashes(texts.prefix_hashes(), at, at + length).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(hashes))
-                yield pa.RecordBatch.from_arrays(
-                    [*columns.values(), part["text_hash"].take(pa.array(row)), lists], [*columns, "text_hash", "passages"])
-
-    hashed = texts_of(docs, segments).mapInArrow(
-        run, "anchor long, content long, n long, copies long, begin long, text_hash long, passages array<long>")
-    return (stage(hashed, "passage-hashes", cache=False)
-            .select("anchor", "content", "n", "copies", "begin", "text_hash", F.posexplode("passages").alias("i", "passage")))
-
-
-def two_places(starts: DataFrame) -> DataFrame:
-    """Two places of every passage that ``starts`` hold more than once, as segments with the passage as anchor."""
+                for text, text_hash, found in zip(part["text"], part["text_hash"].to_pylist(), part["segments"].to_pylist()):
+                    data = np.frombuffer(text.as_buffer(), np.uint8)
+                    for s in found:
+                        mine = data[s["begin"]:s["begin"] + s["n"] - 1 + length]
+                        at = np.arange(len(mine) - ANCHOR_BYTES + 1)
+                        prefix = Texts(mine, np.array([0, len(mine)])).prefix_hashes()
+                        anchors = range_hashes(prefix, at, at + ANCHOR_BYTES).view(np.int64) == s["anchor"]
+                        first = 0
+                        for stands in np.flatnonzero(anchors).tolist():
+                            last = min(stands, s["n"] - 1)
+                            if first <= last:
+                                rows.append({k: s[k] for k in ("anchor", "content", "n", "copies", "begin")} | {
+                                    "text_hash": text_hash, "first": first, "anchor_at": stands - first,
+                                    "starts": last - first + 1, "bytes": mine[first:last + length].tobytes()})
+                            first = last + 1
+                            if len(rows) >= 4096:
+                                yield pa.RecordBatch.from_pylist(rows)
+                                rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return stage(texts_of(docs, segments).mapInArrow(
+        run, "anchor long, content long, n long, copies long, begin long, text_hash long, first long, anchor_at long, "
+             "starts long, bytes binary"), "anchored-regions", cache=False)
+
+
+def repeated_groups(regions: DataFrame, length: int) -> DataFrame:
+    """Groups of neighbouring starts whose bytes stand in several places.
+
+    ``i`` is the number of a group's first start in its segment, ``m`` the number of
+    starts and ``passage`` the hash of all bytes that they cover. Groups hold the
+    starts at ``low`` up to ``low + size`` bytes before the anchor.
+    """
+    key = ["text_hash", "begin", "first"]
+    size = 1 << (length // 2).bit_length() - 1
+    nearest = F.greatest("low", F.col("anchor_at") - F.col("starts") + 1)
+    groups = regions.select(*key, F.explode(F.sequence(
+        F.floor((F.col("anchor_at") - F.col("starts") + 1) / size) * size, F.col("anchor_at"), F.lit(size))).alias("low"))
+    found = []
+    while True:
+        farthest = F.least(F.col("low") + (size - 1), F.col("anchor_at"))
+
+        def piece(begin: Column, n: Column) -> Column:
+            return F.substring(F.col("bytes"), (begin + 1).cast("int"), n.cast("int"))
+        hashed = stage(groups.join(regions, key).where(nearest <= farthest).select(
+            *key, "anchor", "content", "n", "low", (F.col("first") + F.col("anchor_at") - farthest).alias("i"),
+            (farthest - nearest + 1).alias("m"),
+            F.xxhash64(piece(F.col("anchor_at") - farthest, farthest - nearest + length)).alias("passage"),
+            F.xxhash64("anchor", "low", piece(F.col("anchor_at") - F.col("low"), F.lit(length - size + 1))).alias("shared")),
+            "passage-groups", cache=False)
+        uses = hashed.groupBy("passage").agg(F.count("*").alias("uses"), F.min(F.struct(*key, "low")).alias("one"))
+        counted = hashed.join(uses, "passage")
+        found.append(counted.where("uses > 1").select("anchor", "content", "n", "text_hash", "begin", "i", "m", "passage"))
+        if size == 1:
+            return reduce(DataFrame.unionByName, found)
+        # one of several equal groups goes on for all, as others may agree with a part of it
+        left = counted.where((F.col("uses") == 1) | (F.struct(*key, "low") == F.col("one")))
+        alike = left.groupBy("shared").agg(F.count("*").alias("alike")).where("alike > 1").select("shared")
+        size //= 2
+        groups = left.join(alike, "shared").select(*key, F.explode(F.array("low", F.col("low") + size)).alias("low"))
+
+
+def two_places(groups: DataFrame) -> DataFrame:
+    """Two places of every repeated group of starts, as segments with the hash of its bytes as anchor."""
     place = F.struct("text_hash", (F.col("begin") + F.col("i")).alias("begin"))
-    pairs = (starts.groupBy("passage").agg(F.count("*").alias("uses"), F.min(place).alias("low"), F.max(place).alias("high"))
-             .where("uses > 1"))
-    one = F.lit(1).cast("long")
-    return pairs.select(F.col("passage").alias("anchor"), F.posexplode(F.array("low", "high")).alias("content", "at")).select(
-        "anchor", F.col("content").cast("long").alias("content"), one.alias("n"), one.alias("copies"),
+    pairs = groups.groupBy("passage", "m").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    return pairs.select(F.col("passage").alias("anchor"), F.posexplode(F.array("low", "high")).alias("content", "at"), "m").select(
+        "anchor", F.col("content").cast("long").alias("content"), F.col("m").alias("n"), F.lit(1).cast("long").alias("copies"),
         "at.text_hash", "at.begin")
 
 
-def runs_of(starts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``anchor``, ``content``, ``n``, ``runs`` of the segments in ``starts`` whose passages are among the repeated ones."""
-    at = F.array_sort(F.collect_list(F.col("i").cast("long")))
-    first = F.array_except("at", F.transform("at", lambda i: i + 1))
-    last = F.array_except("at", F.transform("at", lambda i: i - 1))
+def runs_of(groups: DataFrame, segments: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``anchor``, ``content``, ``n``, ``runs`` of the ``segments`` with starts in ``groups`` that proved to be repeated."""
+    proved = groups.join(repeated.select(F.col("anchor").alias("passage")).distinct(), "passage")
     # a segment that stands in several places is repeated as a whole
-    return (starts.where("copies = 1").join(repeated.select(F.col("anchor").alias("passage")).distinct(), "passage")
-            .select("anchor", "content", "n", "i")
-            .unionByName(starts.where("copies > 1").select("anchor", "content", "n", "i"))
-            .groupBy("anchor", "content", "n").agg(at.alias("at"))
-            .select("anchor", "content", "n", F.zip_with(
-                first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last"))).alias("runs")))
+    whole = segments.where("copies > 1").select("anchor", "content", "n", F.lit(0).cast("long").alias("i"), F.col("n").alias("m"))
+    return (proved.select("anchor", "content", "n", "i", "m").unionByName(whole).groupBy("anchor", "content", "n")
+            .agg(F.collect_list(F.struct(F.col("i").alias("first"), (F.col("i") + F.col("m") - 1).alias("last"))).alias("runs")))
 
 
 def mark_repeats(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -267,10 +314,11 @@ def mark_repeats(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -
         "anchor", "content", "n", "copies", "at.text_hash", "at.begin"), "segments", cache=False)
     hot = stage(distinct.groupBy("anchor").agg(F.sum(F.col("n") - 1 + length).alias("size"), F.count("*").alias("segments"))
                 .where((F.col("size") > shard_bytes) & (F.col("segments") > 1)).select("anchor"), "hot-anchors", cache=False)
-    starts = None
+    groups = None
     if not hot.isEmpty():
-        starts = passage_hashes(docs, distinct.join(hot, "anchor"), length)
-        distinct = distinct.join(hot, "anchor", "left_anti").unionByName(two_places(starts))
+        crowded = distinct.join(hot, "anchor")
+        groups = repeated_groups(anchored_regions(docs, crowded, length), length)
+        distinct = distinct.join(hot, "anchor", "left_anti").unionByName(two_places(groups))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -316,8 +364,8 @@ def mark_repeats(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -
     found = stage(shards.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         sort, "anchor long, content long, n long, runs array<struct<first: bigint, last: bigint>>"),
         "passage-repeats", cache=False)
-    if starts is not None:
-        found = found.unionByName(runs_of(starts, found))
+    if groups is not None:
+        found = found.unionByName(runs_of(groups, crowded, found))
     # back to every text that holds the segment; equal texts give equal rows
     spans = places.select("text_hash", "begin", "anchor", "content", "n").join(found, ["anchor", "content", "n"]).select(
         "text_hash", F.transform("runs", lambda r: F.struct(
