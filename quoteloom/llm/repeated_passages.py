@@ -260,7 +260,7 @@ def repeated_groups(regions: DataFrame, length: int) -> DataFrame:
             F.xxhash64("anchor", "low", piece(F.col("anchor_at") - F.col("low"), F.lit(length - size + 1))).alias("shared")),
             "passage-groups", cache=False)
         uses = hashed.groupBy("passage").agg(F.count("*").alias("uses"), F.min(F.struct(*key, "low")).alias("one"))
-        counted = hashed.join(uses, "passage")
+        counted = stage(hashed.join(uses, "passage"), "counted-groups", cache=False)
         found.append(counted.where("uses > 1").select("anchor", "content", "n", "text_hash", "begin", "i", "m", "passage"))
         if size == 1:
             return reduce(DataFrame.unionByName, found)
