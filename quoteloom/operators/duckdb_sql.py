@@ -542,3 +542,54 @@ SELECT exchange, symbol, fill_usdt, thr,
        max(CASE WHEN edge = 0.01 THEN avg_net_bps END) AS e0_01,
        max(CASE WHEN edge = 0.02 THEN avg_net_bps END) AS e0_02
 FROM grid GROUP BY exchange, symbol, fill_usdt, thr"""
+
+
+# ---------------------------------------------------------------- trades and resting orders
+
+def _quote_at(t: str, name: str) -> str:
+    return (f"ASOF LEFT JOIN q1 {name} ON t.exchange = {name}.exchange AND t.symbol = {name}.symbol "
+            f"AND {t} >= {name}.t")
+
+
+def _markout(h: int) -> str:
+    return (f"CASE WHEN ts_trade_ms + {1000 * h} <= e.t THEN 1e4 * side * (q{h}s.mid - q.mid) / NULLIF(q.mid, 0) END "
+            f"AS markout_{h}s_bps")
+
+
+TRADE_MARKOUTS = f"""WITH q1 AS (
+  SELECT exchange, symbol, ts_recv_ms AS t, (bid_px + ask_px) / 2 AS mid FROM book_ticks
+  QUALIFY row_number() OVER (
+    PARTITION BY exchange, symbol, ts_recv_ms
+    ORDER BY u DESC NULLS LAST, bid_px DESC NULLS LAST, ask_px DESC NULLS LAST) = 1
+), e AS (
+  SELECT exchange, symbol, max(t) AS t FROM q1 GROUP BY ALL
+), t AS (
+  SELECT *, CAST(CASE WHEN is_buyer_maker THEN -1 ELSE 1 END AS INTEGER) AS side FROM trade_ticks
+)
+SELECT t.exchange, t.symbol, ts_trade_ms, price, qty, side, q.t AS quote_ms, q.mid AS mid,
+       2e4 * side * (price - q.mid) / NULLIF(q.mid, 0) AS eff_spread_bps, {", ".join(_markout(h) for h in (1, 5, 30))}
+FROM t {_quote_at("ts_trade_ms - 1", "q")}
+{" ".join(_quote_at(f"ts_trade_ms + {1000 * h}", f"q{h}s") for h in (1, 5, 30))}
+LEFT JOIN e ON t.exchange = e.exchange AND t.symbol = e.symbol"""
+
+MAKER_QUEUE_FILLS = f"""WITH {quote_feature_ctes()}, x AS (
+  SELECT *, lead(mid, 10) OVER w AS exit_mid, lead({_clip('spread_bps', 10.0)}, 10) OVER w AS exit_spread
+  FROM qf {SERIES_WINDOW}
+), o AS (
+  SELECT exchange, symbol, tl, 1 AS pos, bid AS limit_px, bid_qty AS queue, exit_mid, exit_spread FROM x
+  UNION ALL
+  SELECT exchange, symbol, tl, -1, ask, ask_qty, exit_mid, exit_spread FROM x
+), met AS (
+  SELECT o.exchange, o.symbol, o.tl, o.pos, o.queue, t.ts_trade_ms, o.pos * (o.limit_px - t.price) > 0 AS through,
+         sum(CASE WHEN t.price = o.limit_px THEN t.qty END) OVER (
+           PARTITION BY o.exchange, o.symbol, o.tl, o.pos ORDER BY t.ts_trade_ms) AS traded
+  FROM o JOIN trade_ticks t ON o.exchange = t.exchange AND o.symbol = t.symbol
+    AND t.ts_trade_ms > o.tl AND t.ts_trade_ms <= o.tl + 2000 AND t.is_buyer_maker = (o.pos = 1)
+), f AS (
+  SELECT exchange, symbol, tl, pos, min(ts_trade_ms) AS fill_ms FROM met WHERE through OR traded > queue GROUP BY ALL
+)
+SELECT o.exchange, o.symbol, epoch_ms(o.tl) AS ts, o.pos, limit_px, queue, fill_ms, exit_mid, exit_spread,
+       1e4 * o.pos * (exit_mid - limit_px) / NULLIF(limit_px, 0) AS gross_bps,
+       CASE WHEN fill_ms IS NOT NULL THEN 1e4 * o.pos * (exit_mid - limit_px) / NULLIF(limit_px, 0)
+                                          - (0.5 * exit_spread + 6.0) END AS net_bps
+FROM o LEFT JOIN f ON o.exchange = f.exchange AND o.symbol = f.symbol AND o.tl = f.tl AND o.pos = f.pos"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from quoteloom.operators import duckdb_sql as op_sql
-from quoteloom.plans import jobs, updates
+from quoteloom.plans import jobs, trading, updates
 from quoteloom.sources import duckdb_sql as src_sql
 
 from compare import assert_same_rows, duckdb_frame
@@ -64,6 +64,8 @@ CASES = {
     "normalize_quote_columns": (jobs.normalize_quote_columns_table,
                                 src_sql.NORMALIZE_QUOTE_COLUMNS),
     "archive_quote_features": (jobs.archive_quote_features_table, src_sql.ARCHIVE_QUOTE_FEATURES),
+    "trade_markouts": (trading.trade_markouts_table, op_sql.TRADE_MARKOUTS),
+    "maker_queue_fills": (trading.maker_queue_fills_table, op_sql.MAKER_QUEUE_FILLS),
     "save_metrics_csv": (jobs.save_metrics_csv_table, op_sql.TAKER_GRID_CLOSED_FORM),
 }
 
