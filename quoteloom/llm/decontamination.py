@@ -1,11 +1,16 @@
 """Find passages of benchmark items in documents, edited copies among them.
 
-All three-word runs of an item are its seeds, and the rarer half of them weighs
-more; how rare a run is follows from how often its words occur in all documents.
+Seeds are three words of an item that follow each other, or would if one word
+between them were left out. Seeds of documents are taken alike, so a copy shares one
+wherever three of its words stand with at most one changed, missing or added word
+between them. The rarer half of an item's seeds weighs more; how rare a seed is
+follows from how often its words occur in all documents.
+
 A document that holds a rare seed is aligned with the item around it, word by
 word, by Smith-Waterman, so changed, missing and added words lower the score but
 do not hide a copy. Where only common seeds stand, it is aligned if enough of the
-item's words are there for a score at the threshold.
+item's words are there for a score at the threshold. Items of one or two words are
+found where they stand whole.
 
 The benchmark is read in blocks of bounded size. Each block goes to all tasks,
 which scan whole documents; no document is shuffled.
@@ -22,9 +27,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.text_arrays import Texts, mix64, range_hashes, run_hashes, slices
+from quoteloom.llm.text_arrays import Texts, mix64, range_hashes, slices
 
-SEED_WORDS = 3
+#: Places of a seed's words, counted from its first one.
+SEEDS = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
+#: Fewer aligned words are no copy, unless they are the whole item.
+LEAST_WORDS = 3
 BLOCK_BYTES = 4 << 20
 #: Places of seeds that are looked at together, unless one document has more.
 MOST_HITS = 1 << 20
@@ -42,6 +50,16 @@ def normal_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(plain.prefix_hashes(), words.starts, words.ends), words.row_offsets
 
 
+def seeds_of(words: np.ndarray, rows: np.ndarray, places: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words at ``places`` from each start that has them in its row, and these starts."""
+    left = np.repeat(rows[1:], np.diff(rows)) - np.arange(rows[0], rows[-1])
+    starts = rows[0] + np.flatnonzero(left > places[-1])
+    hashes = np.full(len(starts), len(places), np.uint64)
+    for place in places:
+        hashes = mix64(hashes + words[starts + place])
+    return hashes, starts
+
+
 def align(item: np.ndarray, passage: np.ndarray, mismatch: float = 0.5, gap: float = 0.5) -> float:
     """Best local alignment of two runs of words: 1 for each equal word, less the costs."""
     steps = gap * np.arange(len(passage) + 1)
@@ -66,23 +84,27 @@ class Items:
     seed_items: np.ndarray
     seed_places: np.ndarray
     seed_rare: np.ndarray
+    patterns: list[tuple[int, ...]]
 
     @classmethod
     def of(cls, ids: list, words: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray) -> Items:
         """``counts``: how often each word of the sorted ``vocabulary`` occurs in the documents."""
         commonness = np.log(counts + 1.0)
+        patterns = [tuple(range(n)) for n in sorted({len(item) for item in words}) if n < LEAST_WORDS] + list(SEEDS)
         seeds, items, places, rare = [], [], [], []
         for i, item in enumerate(words):
-            runs = run_hashes(item, np.array([0, len(item)]), SEED_WORDS)[0]
             known = commonness[np.searchsorted(vocabulary, item)]
-            score = np.convolve(known, np.ones(min(SEED_WORDS, len(item))), "valid")
-            seeds.append(runs)
-            items.append(np.full(len(runs), i))
-            places.append(np.arange(len(runs)))
-            rare.append(score <= np.median(score))
+            for pattern in [tuple(range(len(item)))] if len(item) < LEAST_WORDS else SEEDS:
+                hashes, starts = seeds_of(item, np.array([0, len(item)]), pattern)
+                if len(starts):
+                    score = sum(known[starts + place] for place in pattern)
+                    seeds.append(hashes)
+                    items.append(np.full(len(starts), i))
+                    places.append(starts)
+                    rare.append(score <= np.median(score))
         seeds, items, places, rare = map(np.concatenate, (seeds, items, places, rare))
         order = np.argsort(seeds, kind="stable")
-        return cls(ids, words, seeds[order], items[order], places[order], rare[order])
+        return cls(ids, words, seeds[order], items[order], places[order], rare[order], patterns)
 
     def words_there(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """How many words of each item stand anywhere in ``words[start:end]``: no alignment scores more."""
@@ -96,25 +118,30 @@ class Items:
 
     def leaks(self, words: np.ndarray, rows: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Row, item and score (share of the item that is found) of every leak in a slice of documents."""
-        runs, run_rows = run_hashes(words, rows, SEED_WORDS)
-        hit = self.seeds[np.minimum(np.searchsorted(self.seeds, runs), len(self.seeds) - 1)] == runs
-        at = np.flatnonzero(hit)
-        low = np.searchsorted(self.seeds, runs[at], side="left")
-        n = np.searchsorted(self.seeds, runs[at], side="right") - low
+        found, at = [], []
+        for pattern in self.patterns:
+            hashes, starts = seeds_of(words, rows, pattern)
+            hit = self.seeds[np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)] == hashes
+            found.append(hashes[hit])
+            at.append(starts[hit])
+        found, at = np.concatenate(found), np.concatenate(at)
+        low = np.searchsorted(self.seeds, found, side="left")
+        n = np.searchsorted(self.seeds, found, side="right") - low
         if n.sum() > MOST_HITS and len(rows) > 2:
             half = len(rows) // 2
             return self.leaks(words, rows[:half + 1], threshold) + [
                 (r + half, i, s) for r, i, s in self.leaks(words, rows[half:], threshold)]
         seed = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
         at = np.repeat(at, n)
-        row = np.searchsorted(run_rows, at, side="right") - 1
+        row = np.searchsorted(rows, at, side="right") - 1
         item = self.seed_items[seed]
         # where the item would begin in the document
-        begin = at - run_rows[row] - self.seed_places[seed]
+        begin = at - rows[row] - self.seed_places[seed]
         order = np.lexsort((begin, item, row))
         row, item, begin, rare = row[order], item[order], begin[order], self.seed_rare[seed][order]
         size = np.array([len(w) for w in self.words])
-        slack = size // 4 + 2
+        slack = size // 2 + 2
+        least = np.maximum(threshold * size, np.minimum(size, LEAST_WORDS))
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(begin) > slack[item[1:]])
         first = np.flatnonzero(new)
@@ -127,13 +154,13 @@ class Items:
         common = np.flatnonzero(~rare)
         if len(common):
             there = self.words_there(words, item[common], start[common], end[common])
-            rare[common] = there >= threshold * size[item[common]]
+            rare[common] = there >= least[item[common]]
         best: dict[tuple[int, int], float] = {}
         for k in np.flatnonzero(rare):
             r, i = int(row[k]), int(item[k])
-            score = align(self.words[i], words[start[k]:end[k]]) / size[i]
-            if score >= threshold:
-                best[r, i] = max(best.get((r, i), 0.0), score)
+            aligned = align(self.words[i], words[start[k]:end[k]])
+            if aligned >= least[i]:
+                best[r, i] = max(best.get((r, i), 0.0), aligned / size[i])
         return [(r, i, s) for (r, i), s in best.items()]
 
 
@@ -180,6 +207,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
 
     ``docs``: ``doc_id``, ``text``. ``benchmark``: ``item_id``, ``text``. The
     score is the alignment's, as a share of the item's words; 1 is a whole copy.
+    Alignments worth fewer than three words only count where they are the whole item.
     NULL and empty texts match nothing; repeated rows are reported each.
     """
     spark = docs.sparkSession

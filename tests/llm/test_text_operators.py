@@ -317,6 +317,45 @@ def test_leaks_whose_rare_words_are_replaced(spark):
                           if decontamination.align(every[i], every[20 + d]) >= 16}
 
 
+def test_leaks_with_an_edit_after_every_second_word(spark):
+    rng = random.Random(38)
+    items = [words(rng, 24) for _ in range(4)]
+    pairs = [item[i:i + 2] for item in items for i in range(0, 24, 2)]
+    more = [w for pair in pairs[:12] for w in pair + words(rng, 1)]
+    fewer = [w for i, w in enumerate(items[1]) if i % 5 != 4]
+    other = [w if i % 4 != 3 else "new" for i, w in enumerate(items[2])]
+    docs = documents(spark, [(i, " ".join(words(rng, 40) + copy + words(rng, 40))) for i, copy in enumerate((more, fewer, other))])
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_leaks_of_short_items_are_whole(spark):
+    benchmark = spark.createDataFrame([(1, "Zebra"), (2, "blue zebra"), (3, "one blue zebra"), (4, "one blue zebra ran")],
+                                      "item_id long, text string")
+    docs = documents(spark, [(1, "a zebra"), (2, "the blue zebra"), (3, "blue"), (4, "one blue zebra sat"), (5, "zebra"), (6, "blue one zebra")])
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == {(1, 1): 1, (2, 1): 1, (2, 2): 1, (4, 1): 1, (4, 2): 1, (4, 3): 1, (4, 4): 0.75, (5, 1): 1, (6, 1): 1}
+
+
+def test_leaks_against_plain_alignment(spark):
+    rng = random.Random(39)
+    items, rows = [words(rng, rng.randint(8, 40)) for _ in range(30)], []
+    for i in range(600):
+        rate, copy = rng.choice((0.1, 0.2, 0.3, 0.4)), []
+        for word in items[i % 30]:
+            edit = rng.random() / rate
+            copy += [word] if edit >= 1 else [] if edit < 0.33 else words(rng, 1) if edit < 0.66 else [word, *words(rng, 1)]
+        rows.append((i, " ".join(words(rng, 20) + copy + words(rng, 20))))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, rows), benchmark).collect()}
+    hashes, offsets = decontamination.normal_words(pa.array([" ".join(w) for w in items] + [t for _, t in rows]))
+    every = [hashes[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    want = {(i, i % 30) for i in range(600)
+            if decontamination.align(every[i % 30], every[30 + i]) >= 0.5 * len(every[i % 30])}
+    assert len(want) > 300 and len(want - got) <= 0.005 * len(want)
+
+
 def test_alignment_by_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(50):
