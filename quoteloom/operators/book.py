@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom import SERIES
@@ -35,6 +35,7 @@ CHUNK_MS = 600_000
 MERGED_CHUNKS = 64
 LEVELS = 10
 
+BOOK_SIGNALS = ("imb_10", "bid_slope", "ask_slope", "pressure")
 SNAPSHOT_COLUMNS = (*SERIES, "ts", "level", "bid_px", "bid_sz", "ask_px", "ask_sz", "cum_imb")
 # Final levels of a chunk, size 0 where one is gone. A row without a size holds the
 # best price that the chunk set on its side.
@@ -229,3 +230,38 @@ def order_book_snapshots(depth: DataFrame, step_ms: int = 1000, levels: int = LE
         _sampled(levels), "exchange string, symbol string, bucket long, level int, bid_px double, bid_sz double, "
                           "ask_px double, ask_sz double, cum_imb double")
     return sampled.withColumn("ts", F.timestamp_millis("bucket")).select(*SNAPSHOT_COLUMNS)
+
+
+def book_signals(snapshots: DataFrame) -> DataFrame:
+    """Imbalance, slope and pressure of each sampled book; books without a side or with crossed prices are left out.
+
+    A side's slope is its size for each basis point between the middle and its
+    farthest price. Pressure is the imbalance of sizes divided by their distance
+    from the middle, so near levels weigh more.
+    """
+    def distance(price: Column) -> Column:
+        return F.abs(price - F.col("middle"))
+
+    def near(levels: str) -> Column:
+        return F.aggregate(levels, F.lit(0.0), lambda total, level: total + F.try_divide(level["sz"], distance(level["px"])))
+
+    def levels(side: str) -> Column:
+        level = F.struct(F.col(f"{side}_px").alias("px"), F.col(f"{side}_sz").alias("sz"))
+        return F.sort_array(F.collect_list(F.when(F.col(f"{side}_px").isNotNull(), level)))
+
+    books = (snapshots.groupBy(*SERIES, "ts")
+             .agg(levels("bid").alias("bids"), levels("ask").alias("asks"),
+                  F.max("bid_px").alias("bid"), F.min("ask_px").alias("ask"), F.min("bid_px").alias("lowest"),
+                  F.max("ask_px").alias("highest"), F.sum("bid_sz").alias("bid_size"), F.sum("ask_sz").alias("ask_size"))
+             .where("bid < ask").withColumn("middle", (F.col("bid") + F.col("ask")) / 2)
+             .withColumns({"bids_near": near("bids"), "asks_near": near("asks")}))
+
+    def balance(a: str, b: str) -> Column:
+        return F.try_divide(F.col(a) - F.col(b), F.col(a) + F.col(b))
+
+    def slope(size: str, farthest: str) -> Column:
+        return F.try_divide(F.col(size), F.try_divide(1e4 * distance(F.col(farthest)), F.col("middle")))
+
+    return books.select(*SERIES, "ts", balance("bid_size", "ask_size").alias("imb_10"),
+                        slope("bid_size", "lowest").alias("bid_slope"), slope("ask_size", "highest").alias("ask_slope"),
+                        balance("bids_near", "asks_near").alias("pressure"))

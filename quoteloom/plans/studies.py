@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ from quoteloom.operators import features as fe
 from quoteloom.operators import folds as fo
 from quoteloom.operators import frames as fr
 from quoteloom.operators import logistic as lo
+from quoteloom.operators.book import BOOK_SIGNALS, book_signals, order_book_snapshots
+from quoteloom.operators.calibration import calibrated, fit_steps
+from quoteloom.operators.ordering import with_row_index
 from quoteloom.plans import jobs
 from quoteloom.plans import models as pm
 from quoteloom.session import prepare, scratch_path, stage
@@ -59,6 +62,14 @@ def logistic_study_table(spark: SparkSession, root: str) -> DataFrame:
                             scratch_path(spark, "metrics"), "logistic")
 
 
+def _with_scores(frame: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    """Every study row with its test fold and, where that fold has a model, its probabilities."""
+    counts = fo.series_counts(frame)
+    rows = frame.join(counts, list(SERIES)).withColumn("fold", fo.test_fold_of(F.col("idx"), F.col("n"), k)).drop("n")
+    return rows.join(scores.select(*SERIES, "idx", "p_up", "p_flat", "p_down"), [*SERIES, "idx"], "left").select(
+        *frame.columns, "fold", "p_up", "p_flat", "p_down")
+
+
 def depth_study_frame(depth: DataFrame, folder: str, date: str | None = None) -> DataFrame:
     """The depth baseline over the newest storage date, one named date or all (``'*'``).
 
@@ -72,10 +83,7 @@ def depth_study_frame(depth: DataFrame, folder: str, date: str | None = None) ->
     study = pm.purged_logistic(frame, fr.BASELINE_FEATURES, k, embargo)
     scores = stage(study.test_scores(), "baseline_scores")
     round_trip_study(scores, ev.BASELINE_THRESHOLDS, folder, "baseline")
-    counts = fo.series_counts(frame)
-    rows = frame.join(counts, list(SERIES)).withColumn("fold", fo.test_fold_of(F.col("idx"), F.col("n"), k)).drop("n")
-    return rows.join(scores.select(*SERIES, "idx", "p_up", "p_flat", "p_down"), [*SERIES, "idx"], "left").select(
-        *frame.columns, "fold", "p_up", "p_flat", "p_down")
+    return _with_scores(frame, scores, k)
 
 
 def depth_study_frame_by_date_table(spark: SparkSession, root: str, dates=("newest", "2033-05-07", "*")) -> DataFrame:
@@ -86,6 +94,31 @@ def depth_study_frame_by_date_table(spark: SparkSession, root: str, dates=("newe
     return reduce(DataFrame.unionByName, parts)
 
 
+def deep_book_study(depth: DataFrame, folder: str) -> DataFrame:
+    """The depth baseline with four signals of the ten-level book as further features.
+
+    Rows without an uncrossed book of both sides are left out. Returns every study row
+    with its signals, test fold and out-of-fold probabilities. The baseline's metrics on the
+    same rows are saved under ``folder`` as ``deep_book`` and, without the signals, ``depth_only``.
+    """
+    k, embargo = pm.BASELINE_FOLDS["k"], pm.BASELINE_FOLDS["embargo"]
+    base = fr.baseline_model_frame(fe.depth_features(depth, keep_index=True)).drop("idx")
+    features = [*fr.BASELINE_FEATURES, *BOOK_SIGNALS]
+    joined = base.join(book_signals(order_book_snapshots(depth)), [*SERIES, "ts"]).dropna(subset=list(BOOK_SIGNALS))
+    frame = stage(with_row_index(joined, total=None).select(*SERIES, "ts", "idx", *features, "y", "ret", "exit_spread"),
+                  "deep_book_frame")
+    plain = pm.purged_logistic(frame, fr.BASELINE_FEATURES, k, embargo)
+    round_trip_study(plain.test_scores(), ev.BASELINE_THRESHOLDS, folder, "depth_only")
+    scores = stage(pm.purged_logistic(frame, features, k, embargo).test_scores(), "deep_book_scores")
+    round_trip_study(scores, ev.BASELINE_THRESHOLDS, folder, "deep_book")
+    return _with_scores(frame, scores, k)
+
+
+def deep_book_study_table(spark: SparkSession, root: str) -> DataFrame:
+    """Study rows of the depth baseline with book signals and out-of-fold probabilities."""
+    return deep_book_study(read_table(prepare(spark), root, "depth_levels"), scratch_path(spark, "metrics"))
+
+
 def walk_forward_study(frame: DataFrame, folder: str, k: int = 5, gap: int = 20,
                        thresholds=ev.ROUND_TRIP_THRESHOLDS) -> DataFrame:
     """Trade each block of a logistic study frame by a model fitted only on earlier rows.
@@ -111,6 +144,59 @@ def walk_forward_study_table(spark: SparkSession, root: str) -> DataFrame:
     return walk_forward_study(frame, scratch_path(spark, "walk_forward"))
 
 
+def calibrated_threshold_study(frame: DataFrame, folder: str, k: int = 5, gap: int = 20,
+                               thresholds=ev.ROUND_TRIP_THRESHOLDS) -> DataFrame:
+    """Trade each block at the confidence threshold that earned most before it, on calibrated probabilities.
+
+    Models and blocks are those of ``walk_forward_study``. A block's past is what earlier
+    blocks' models scored up to ``gap`` rows before it; the probabilities are calibrated
+    there, and each threshold's net result there decides. Equal results go to the higher
+    threshold. Returns one row per series, block with a past and threshold, and saves every
+    such block's model with its calibration and threshold under ``folder``.
+    """
+    blocks = pm.LogisticFolds(frame, fr.LOGISTIC_FEATURES, fo.walk_forward_bounds(frame, k, gap), k)
+    group = list(lo.GROUP)
+    scores = stage(blocks.test_scores().select(*group, "idx", "y", "ret", "spread_bps", "exit_spread",
+                                               F.col("p_up").alias("raw_up"), F.col("p_down").alias("raw_down")),
+                   "walk_forward_scores", cache=False)
+    later = blocks.bounds.select(*SERIES, F.col("fold").alias("later"), F.col("purge_start"))
+    past = (scores.join(later, list(SERIES)).where("fold < later and idx < purge_start")
+            .drop("fold", "purge_start").withColumnRenamed("later", "fold"))
+    up, down = (fit_steps(past.select(*group, F.col(f"raw_{side}").alias("score"), (F.col("y") == label).alias("hit")), group)
+                .withColumnRenamed("steps", f"{side}_steps") for side, label in (("up", 1), ("down", -1)))
+    steps = stage(up.join(down, group), "calibrations", cache=False)
+
+    def traded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        scored = rows.join(steps, group).withColumns(
+            {"p_up": calibrated("raw_up", "up_steps"), "p_down": calibrated("raw_down", "down_steps")})
+        cells = ev.grid_cells(thr=thresholds)
+        return scored, ev.fold_metrics(scored, cells, ev.threshold_position, ev.round_trip_cost_sql())
+
+    def brier(up: str, down: str):
+        return F.avg(F.pow(F.col(up) - (F.col("y") == 1).cast("int"), 2) + F.pow(F.col(down) - (F.col("y") == -1).cast("int"), 2))
+
+    earned = traded(past)[1].select(*group, "thr", F.col("test_rows").alias("past_rows"),
+                                    F.col("total_net_bps").alias("past_net_bps"))
+    block = Window.partitionBy(*group)
+    good = F.col("past_net_bps") >= F.max("past_net_bps").over(block) - 1e-6
+    earned = stage(earned.withColumn("good", good).withColumn(
+        "chosen", F.col("thr") == F.max(F.when(F.col("good"), F.col("thr"))).over(block)).drop("good"), "past_results")
+    chosen = earned.where("chosen").select(*group, "thr")
+    lo.save_models(blocks.models.join(steps, group).join(chosen, group), f"{folder}/calibrated_models",
+                   {"k": k, "gap": gap, "features": blocks.features})
+    scored, metrics = traded(scores)
+    errors = scored.groupBy(*group).agg(brier("raw_up", "raw_down").alias("brier_raw"), brier("p_up", "p_down").alias("brier_cal"))
+    return metrics.join(earned, [*group, "thr"]).join(errors, group).select(
+        *group, "thr", "past_rows", "past_net_bps", "chosen", "hit", "trade_rate", "avg_gross_bps", "avg_net_bps",
+        "total_net_bps", "brier_raw", "brier_cal")
+
+
+def calibrated_threshold_study_table(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward results on calibrated probabilities, with the threshold chosen for each block."""
+    frame = stage(jobs.logistic_frame(spark, root), "logistic_frame")
+    return calibrated_threshold_study(frame, scratch_path(spark, "calibrated"))
+
+
 def taker_grid_from(boosted: pm.BoostedFolds, folder: str, resample: str = "200ms",
                     fwd_secs: int = 2) -> DataFrame:
     """Taker grid over confidence and edge from boosted scores, saved with its matrix."""
