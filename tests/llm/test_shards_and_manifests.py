@@ -51,6 +51,16 @@ def test_shards_are_even_and_cover_small_ranges(spark, tmp_path):
     assert spans["length"].mean() < 6500 and spans["ids"].mean() < 2000 and spans["langs"].mean() < 2
 
 
+def test_every_row_counts_for_the_ranges(spark):
+    ids = spark.range(0, 40_000, numPartitions=6).select((F.col("id") * F.col("id")).alias("doc_id"), F.lit("mine").alias("source"))
+    sizes = ids.groupBy(sharding.curve_position(ids, ("doc_id",), 5).alias("at")).count().collect()
+    assert sorted(r["count"] for r in sizes) == [1250] * 32
+    few = ids.select(F.when(F.col("doc_id") < 100, None).otherwise(F.col("doc_id") % 3).cast("double").alias("a"),
+                     F.lit(None).cast("double").alias("b"), F.sqrt("doc_id").alias("c"))
+    edges = [e.tolist() for e in sharding.range_edges(few, 4)]
+    assert edges == [[0.0, 1.0], [], [10_000.0, 20_000.0, 30_000.0]]
+
+
 def test_shards_of_odd_tables(spark, tmp_path):
     odd = [(7, None, None, None, t, None, None) for t in ODD_TEXTS]  # one id for all rows
     got = sharding.write_shards(spark.createDataFrame(odd, SHARD_COLUMNS), str(tmp_path / "odd"), shards=24)
