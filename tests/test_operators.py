@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import collections
 import math
+import random
 
 import pytest
 from pyspark.sql import Row, Window
@@ -14,6 +16,8 @@ from quoteloom.operators import features as fe
 from quoteloom.operators import folds as fo
 from quoteloom.operators import grid as g
 from quoteloom.operators.ordering import forward_fill, series_windows, with_row_index
+from quoteloom.plans import jobs
+from quoteloom.session import stage
 
 
 def _quotes(spark, rows):
@@ -136,12 +140,12 @@ def test_blocked_windows_equal_plain_windows(spark):
         .withColumn("ts", F.timestamp_millis("t"))
     d = with_row_index(df, total=None)
 
-    def stage(w):
+    def shifts(w):
         return {"lead30": F.lead("mid", 30).over(w), "lag9": F.lag("mid", 9).over(w),
                 "roll": F.sum("mid").over(w.rowsBetween(-9, 0))}
-    blocked = series_windows(d, [stage], back=9, ahead=30, block_rows=97)
+    blocked = series_windows(d, [shifts], back=9, ahead=30, block_rows=97)
     plain_w = Window.partitionBy("exchange", "symbol").orderBy("idx")
-    plain = d.withColumns(dict(stage(plain_w)))
+    plain = d.withColumns(dict(shifts(plain_w)))
     a = {(r["exchange"], r["idx"]): (r["lead30"], r["lag9"], r["roll"]) for r in blocked.collect()}
     b = {(r["exchange"], r["idx"]): (r["lead30"], r["lag9"], r["roll"]) for r in plain.collect()}
     assert a.keys() == b.keys() and len(a) == n + n // 3
@@ -195,6 +199,39 @@ def test_cost_models_hand_case(spark):
     assert [round(x, 9) for x in r] == [20.0, 7.0, 14.0, 12.0]
 
 
+def test_fold_metrics_equal_the_grid_spelled_out(spark):
+    rng = random.Random(3)
+    chances, edges, fills = (None, 0.3, 0.6, 0.65, 0.69, 0.7, 0.9), (None, 0.0, -0.01, 0.015, 0.02, -1.0), (None, 0.0, 24.9, 25.0, 60.0, 100.0)
+    rows = [("x", rng.choice("ST"), rng.randrange(2), rng.randrange(-1, 2), rng.choice((None, 0.0, 0.001, -0.002)), rng.random(),
+             *(rng.choice(c) for c in (chances, chances, edges, fills, fills))) for _ in range(2000)]
+    scored = spark.createDataFrame(rows, "exchange string, symbol string, fold int, y int, ret double, exit_spread double, "
+                                         "p_up double, p_down double, micro_edge_bps double, bid_fwd double, ask_fwd double")
+    cells = ev.grid_cells(thr=ev.MAKER_THRESHOLDS, edge=ev.MAKER_EDGES, fill_usdt=ev.MAKER_FILLS)
+    spelled = ev.cell_positions(scored, cells, ev.maker_position, ["exchange", "symbol", "fold", "y", "ret", "exit_spread"])
+    expected = collections.defaultdict(list)
+    for r in spelled.collect():
+        expected[r.exchange, r.symbol, r.fold, r.thr, r.edge, r.fill_usdt].append(r)
+    got = ev.fold_metrics(scored, cells, ev.maker_cost_sql()).collect()
+    assert len(got) == len(expected) == 4 * 27
+    for r in got:
+        mine = expected[r.exchange, r.symbol, r.fold, r.thr, r.edge, r.fill_usdt]
+        traded = [m for m in mine if m.pos]
+        gross = [1e4 * m.ret * m.pos for m in traded if m.ret is not None]
+        net = [1e4 * m.ret * m.pos - 0.5 * m.exit_spread - 6 for m in traded if m.ret is not None]
+        assert (r.test_rows, r.trades) == (len(mine), len(traded)) and traded
+        assert r.hit == pytest.approx(sum(m.y == m.pos for m in traded) / len(traded))
+        assert r.avg_gross_bps == pytest.approx(sum(gross) / len(traded))
+        assert r.avg_net_bps == pytest.approx(sum(net) / len(net)) and r.total_net_bps == pytest.approx(sum(net))
+
+
+def test_joins_to_written_fold_bounds_move_no_rows(spark):
+    frame = stage(spark.range(1000).select(F.lit("x").alias("exchange"), F.lit("S").alias("symbol"), F.col("id").alias("idx"),
+                                           F.lit(0.1).alias("imb")), "frame", cache=False)
+    rows = jobs._stand_in_test_rows(frame, 5, 10, F.col("imb"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan and rows.count() == 1000
+
+
 def test_cv_summary_skips_missing_hit(spark):
     folds = spark.createDataFrame([
         Row(exchange="x", symbol="S", thr=0.6, fold=0, hit=1.0, trade_rate=0.5,
