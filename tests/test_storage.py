@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,17 @@ def test_metrics_csv_stamped_and_latest(spark):
     assert [tuple(r) for r in back.collect()] == [("x", "S", 0.6, 1.5)]
 
 
+def test_metrics_are_computed_in_parallel_and_saved_in_order(spark):
+    def with_task(batches):
+        for rows in batches:
+            yield rows.assign(task=TaskContext.get().partitionId())
+    grid = spark.range(0, 80, numPartitions=4).selectExpr("79 - id AS id").mapInPandas(with_task, "id long, task int")
+    folder = _fresh()
+    storage.save_metrics(grid, folder, "grid")
+    back = storage.read_metrics(spark, f"{folder}/grid_latest", grid.schema).collect()
+    assert [r.id for r in back] == list(range(80)) and len({r.task for r in back}) == 4
+
+
 def test_first_available_root_names_every_root(spark):
     roots = [_fresh(), _fresh() + "/missing"]
     with pytest.raises(FileNotFoundError) as err:
