@@ -1,21 +1,40 @@
 """Calibrated probabilities: non-decreasing step functions fitted per group.
 
 The best fit pools neighbouring scores until no mean falls below the one before.
-Pools of separate score ranges can be pooled further to the same result, so each
-range is fitted on its own first and only its steps meet in one task.
+Pools of separate stretches of scores can be pooled further to the same result, so
+every batch of a task's sorted rows is pooled by itself first, for all groups at once,
+and only the steps that are left of a group meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Ranges of scores, of equal width, that are fitted apart first.
+#: Ranges of scores, of equal width, that are pooled apart first.
 SCORE_RANGES = 256
+#: Times that a batch is searched for falling neighbours; few are left after that.
+BATCH_PASSES = 40
+
+
+def pool_neighbours(begins: np.ndarray, n: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First row, rows and hits of what is left when runs of neighbours whose means do not rise are pooled.
+
+    Nothing is pooled across a row that ``begins`` a stretch.
+    """
+    first = np.arange(len(n))
+    for _ in range(BATCH_PASSES):
+        kept = begins[first]
+        kept[1:] |= hits[:-1] * n[1:] < hits[1:] * n[:-1]
+        if kept.all():
+            break
+        at = np.flatnonzero(kept)
+        first, n, hits = first[at], np.add.reduceat(n, at), np.add.reduceat(hits, at)
+    return first, n, hits
 
 
 def pool(low: np.ndarray, n: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,13 +60,22 @@ def fit_steps(scores: DataFrame, keys: Sequence[str], ranges: int = SCORE_RANGES
               .agg(F.count("*").alias("n"), F.count_if("hit").alias("hits"))
               .withColumn("part", F.floor(F.col("low") * ranges)))
 
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                stretch = rows[[*keys, "part"]]
+                begins = (stretch != stretch.shift()).any(axis=1).to_numpy()
+                begins[0] = True
+                first, n, hits = pool_neighbours(begins, rows["n"].to_numpy(), rows["hits"].to_numpy())
+                yield rows.iloc[first][[*keys, "low"]].assign(n=n, hits=hits)
+
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("low", ignore_index=True)
         low, n, hits = pool(rows["low"].to_numpy(), rows["n"].to_numpy(), rows["hits"].to_numpy())
         return rows.loc[:len(low) - 1, keys].assign(low=low, n=n, hits=hits)
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema if f.name != "part")
-    parts = points.groupBy(*keys, "part").applyInPandas(fit, schema)
+    parts = points.repartition(*keys, "part").sortWithinPartitions(*keys, "part", "low").mapInPandas(shorten, schema)
     step = F.struct("low", (F.col("hits") / F.col("n")).alias("value"))
     return (parts.groupBy(*keys).applyInPandas(fit, schema)
             .groupBy(*keys).agg(F.sort_array(F.collect_list(step)).alias("steps")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.operators.book import book_signals
-from quoteloom.operators.calibration import calibrated, fit_steps
+from quoteloom.operators.calibration import calibrated, fit_steps, pool, pool_neighbours
 from quoteloom.plans import studies
 
 
@@ -38,6 +38,18 @@ def test_calibration_is_the_best_non_decreasing_fit(spark):
     assert below.v == below.steps[0].value
 
 
+def test_a_batch_is_pooled_for_all_groups_at_once():
+    hits = np.random.default_rng(2).integers(0, 2, 60_000)
+    begins = np.arange(len(hits)) % 20_000 == 0
+    first, n, left = pool_neighbours(begins, np.ones_like(hits), hits)
+    assert len(first) < 600
+    for start in range(0, len(hits), 20_000):
+        mine = (first >= start) & (first < start + 20_000)
+        want = pool(np.arange(start, start + 20_000), np.ones(20_000, int), hits[start:start + 20_000])
+        got = pool(first[mine], n[mine], left[mine])
+        assert all((a == b).all() for a, b in zip(got, want))
+
+
 def test_signals_of_a_small_book(spark):
     rows = [("x", "A", 1, 99.0, 2.0, 101.0, 1.0), ("x", "A", 2, 98.0, 2.0, None, None),  # two bids, one ask
             ("x", "B", 1, 5.0, 1.0, None, None), ("x", "C", 1, 5.0, 1.0, 5.0, 1.0)]  # one side only; crossed
