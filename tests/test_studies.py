@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.operators import features as fe
 from quoteloom.operators.book import book_signals
 from quoteloom.operators.calibration import calibrated, fit_steps, pool, pool_neighbours
-from quoteloom.plans import studies
+from quoteloom.plans import jobs, studies
 
 
 def best_fit(points):
@@ -76,3 +77,14 @@ def test_one_threshold_is_chosen_for_each_block(spark, data_root):
         assert len(block) == 4 and block["chosen"].sum() == 1
         best = block[block["past_net_bps"] >= block["past_net_bps"].max() - 1e-6]["thr"].max()
         assert block.loc[block["chosen"], "thr"].item() == best
+
+
+def test_both_boosted_frames_share_their_quote_features(spark, data_root, monkeypatch):
+    root, derived, features = f"{data_root}/sf0.001", [], fe.quote_features
+    want = jobs.taker_frame(spark, root).toPandas(), jobs.maker_frame(spark, root).toPandas()
+    monkeypatch.setattr(fe, "quote_features", lambda *a, **kw: derived.append(1) or features(*a, **kw))
+    for got, frame in zip(jobs.taker_and_maker_frames(spark, root), want):
+        keys = ["exchange", "symbol", "idx"]
+        assert list(got.columns) == list(frame.columns) and len(frame)
+        assert got.toPandas().sort_values(keys, ignore_index=True).equals(frame.sort_values(keys, ignore_index=True))
+    assert len(derived) == 1
