@@ -12,6 +12,7 @@ from quoteloom.operators import features as fe
 from quoteloom.operators.book import book_signals
 from quoteloom.operators.calibration import calibrated, fit_steps, pool, pool_neighbours
 from quoteloom.plans import jobs, studies
+from quoteloom.sources.tables import read_table
 
 
 def best_fit(points):
@@ -88,3 +89,22 @@ def test_both_boosted_frames_share_their_quote_features(spark, data_root, monkey
         assert list(got.columns) == list(frame.columns) and len(frame)
         assert got.toPandas().sort_values(keys, ignore_index=True).equals(frame.sort_values(keys, ignore_index=True))
     assert len(derived) == 1
+
+
+def test_a_research_run_derives_quote_features_once(spark, data_root, tmp_path, monkeypatch):
+    root, seen = f"{data_root}/sf0.001", spark.sparkContext.accumulator(0)
+    ticks = read_table(spark, root, "book_ticks")
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    counting = ticks.mapInArrow(counted, ticks.schema)
+    fe.quote_features(counting).write.format("noop").mode("overwrite").save()
+    once = seen.value
+    monkeypatch.setattr(studies.pm, "BoostedFolds", lambda frame, *_, **__: frame)
+    for study in ("taker_grid_from", "maker_grid_from"):
+        monkeypatch.setattr(studies, study, lambda frame, *_: frame)
+    frames = studies.research_run(spark, counting, read_table(spark, root, "trade_ticks"), str(tmp_path / "store"), str(tmp_path / "metrics"))
+    assert once and seen.value == 2 * once
+    assert not frames.isEmpty()
